@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.timeseries import series_window
@@ -55,7 +55,7 @@ def forward_fill_prices(dates: DataFrame, prices: DataFrame, date_col: str = "da
     known = prices.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)) \
         .select(date_col, value_col)
     joined = dates.join(broadcast_if_small(known), on=date_col, how="left")
-    w = series_window([], date_col).rowsBetween(-(1 << 62), 0)
+    w = series_window([], date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(date_col, F.last(value_col, ignorenulls=True).over(w).alias(value_col))
 
 
