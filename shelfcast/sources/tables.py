@@ -110,3 +110,19 @@ def read_splits(spark: SparkSession, path: str, keys: Sequence[str],
 def json_records(df: DataFrame, col: str = "record") -> DataFrame:
     """One JSON object per row, with the row's column names as keys."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(col))
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` as they appear.
+
+    The table may be one Parquet file or a folder of them; a glob path lets
+    the file source accept either.  The schema is taken from the current
+    files, as a stream requires one up front.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return strip_column_names(reader.parquet(path + "*"))
