@@ -106,6 +106,53 @@ def _leaf(G, H, lam, alpha):
         return np.where(H + lam > 0, g / (H + lam), 0.0)
 
 
+def _best_dense(keys, g, h, Gn, Hn, K, f, B, n_cuts, allowed, min_child, lam, alpha):
+    """Best split per open node from dense (node, feature, bin) histograms."""
+    size = K * f * B
+    GL = np.bincount(keys, g, minlength=size).reshape(K, f, B).cumsum(axis=2)
+    HL = np.bincount(keys, h, minlength=size).reshape(K, f, B).cumsum(axis=2)
+    GR = Gn[:, None, None] - GL
+    HR = Hn[:, None, None] - HL
+    gain = (_score(GL, HL, lam, alpha) + _score(GR, HR, lam, alpha)
+            - _score(Gn, Hn, lam, alpha)[:, None, None])
+    ok = ((HL >= min_child) & (HR >= min_child) & (HR > 0)
+          & (np.arange(B)[None, None, :] < n_cuts[None, :, None]) & allowed[:, :, None])
+    flat = np.where(ok, gain, -np.inf).reshape(K, -1)
+    best = flat.argmax(axis=1)
+    k = np.arange(K)
+    bgain = flat[k, best]
+    found = np.isfinite(bgain)
+    k, best, bgain = k[found], best[found], bgain[found]
+    bf, bb = best // B, best % B
+    return (k, bf, bb, bgain, GL[k, bf, bb], HL[k, bf, bb], GR[k, bf, bb], HR[k, bf, bb])
+
+
+def _best_sparse(keys, g, h, Gn, Hn, f, B, n_cuts, min_child, lam, alpha):
+    """Best split per open node from the (node, feature, bin) keys that occur."""
+    uk, inv = np.unique(keys, return_inverse=True)
+    gs = np.bincount(inv, g, minlength=uk.size)
+    hs = np.bincount(inv, h, minlength=uk.size)
+    seg = uk // B                        # node-feature segment of each key
+    nk, jf, bb = seg // f, seg % f, uk % B
+    starts = np.concatenate(([0], np.flatnonzero(np.diff(seg)) + 1))
+    owner = np.repeat(np.arange(starts.size), np.diff(np.append(starts, uk.size)))
+    cg, ch = np.cumsum(gs), np.cumsum(hs)
+    GL = cg - (cg - gs)[starts][owner]
+    HL = ch - (ch - hs)[starts][owner]
+    GR, HR = Gn[nk] - GL, Hn[nk] - HL
+    gain = (_score(GL, HL, lam, alpha) + _score(GR, HR, lam, alpha)
+            - _score(Gn[nk], Hn[nk], lam, alpha))
+    ok = (HL >= min_child) & (HR >= min_child) & (HR > 0) & (bb < n_cuts[jf])
+    gain = np.where(ok, gain, -np.inf)
+    node_starts = np.concatenate(([0], np.flatnonzero(np.diff(nk)) + 1))
+    node_owner = np.repeat(np.arange(node_starts.size), np.diff(np.append(node_starts, uk.size)))
+    best_val = np.maximum.reduceat(gain, node_starts)
+    cand = np.flatnonzero((gain == best_val[node_owner]) & np.isfinite(gain))
+    _, first = np.unique(nk[cand], return_index=True)
+    best = cand[first]
+    return (nk[best], jf[best], bb[best], gain[best], GL[best], HL[best], GR[best], HR[best])
+
+
 def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
          feature_mask: np.ndarray, max_depth: int | None, min_split: float,
          min_child: float, lam: float, alpha: float, gamma: float):
@@ -124,6 +171,9 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
     f = Xb.shape[1]
     n_cuts = np.array([len(c) for c in cuts], dtype=np.int64)
     B = int(n_cuts.max()) + 1 if f else 1
+    cut_table = np.zeros((f, B))
+    for j, c in enumerate(cuts):
+        cut_table[j, :len(c)] = c
     cap = max(4 * T, 64)
     feature = np.full(cap, -1)
     threshold = np.zeros(cap)
@@ -137,6 +187,7 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
     ag, ah = G[at, ar], H[at, ar]
     ak = at.copy()                       # frontier index of each open pair
     frontier = np.arange(T)
+    frontier_tree = np.arange(T)
     depth = 0
     while frontier.size and at.size and (max_depth is None or depth < max_depth):
         K = frontier.size
@@ -148,35 +199,22 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         at, ar, ag, ah, ak = at[keep], ar[keep], ag[keep], ah[keep], ak[keep]
         allowed = feature_mask[at].ravel()
         keys = ((ak[:, None] * f + np.arange(f)[None, :]) * B + Xb[ar]).ravel()[allowed]
-        uk, inv = np.unique(keys, return_inverse=True)
-        gs = np.bincount(inv, np.repeat(ag, f)[allowed], minlength=uk.size)
-        hs = np.bincount(inv, np.repeat(ah, f)[allowed], minlength=uk.size)
-        seg = uk // B                        # node-feature segment of each key
-        nk, jf, bb = seg // f, seg % f, uk % B
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(seg)) + 1))
-        owner = np.repeat(np.arange(starts.size), np.diff(np.append(starts, uk.size)))
-        cg, ch = np.cumsum(gs), np.cumsum(hs)
-        GL = cg - (cg - gs)[starts][owner]
-        HL = ch - (ch - hs)[starts][owner]
-        GR, HR = Gn[nk] - GL, Hn[nk] - HL
-        gain = (_score(GL, HL, lam, alpha) + _score(GR, HR, lam, alpha)
-                - _score(Gn[nk], Hn[nk], lam, alpha))
-        ok = (HL >= min_child) & (HR >= min_child) & (HR > 0) & (bb < n_cuts[jf])
-        gain = np.where(ok, gain, -np.inf)
-        node_starts = np.concatenate(([0], np.flatnonzero(np.diff(nk)) + 1))
-        node_owner = np.repeat(np.arange(node_starts.size),
-                               np.diff(np.append(node_starts, uk.size)))
-        best_val = np.maximum.reduceat(gain, node_starts)
-        cand = np.flatnonzero((gain == best_val[node_owner]) & np.isfinite(gain))
-        _, first = np.unique(nk[cand], return_index=True)
-        best = cand[first]
-        best = best[0.5 * gain[best] - gamma > 1e-12]
-        if best.size == 0:
+        gg = np.repeat(ag, f)[allowed]
+        hh = np.repeat(ah, f)[allowed]
+        if K * f * B <= max(4 * keys.size, 1 << 14):
+            found = _best_dense(keys, gg, hh, Gn, Hn, K, f, B, n_cuts,
+                                feature_mask[frontier_tree], min_child, lam, alpha)
+        else:
+            found = _best_sparse(keys, gg, hh, Gn, Hn, f, B, n_cuts, min_child, lam, alpha)
+        split_k, bf, bbin, bgain, GLb, HLb, GRb, HRb = found
+        keep_split = 0.5 * bgain - gamma > 1e-12
+        split_k, bf, bbin, bgain = split_k[keep_split], bf[keep_split], bbin[keep_split], \
+            bgain[keep_split]
+        GLb, HLb, GRb, HRb = GLb[keep_split], HLb[keep_split], GRb[keep_split], HRb[keep_split]
+        if split_k.size == 0:
             break
-        S = best.size
-        split_k = nk[best]
+        S = split_k.size
         parents = frontier[split_k]
-        bf, bbin = jf[best], bb[best]
         if size + 2 * S > cap:
             cap = max(2 * cap, size + 2 * S)
             feature = np.concatenate((feature, np.full(cap - feature.size, -1)))
@@ -188,12 +226,12 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         r_ids = size + S + np.arange(S)
         size += 2 * S
         feature[parents] = bf
-        threshold[parents] = [cuts[j][b] for j, b in zip(bf, bbin)]
+        threshold[parents] = cut_table[bf, bbin]
         left[parents] = l_ids
         right[parents] = r_ids
-        value[l_ids] = _leaf(GL[best], HL[best], lam, alpha)
-        value[r_ids] = _leaf(GR[best], HR[best], lam, alpha)
-        np.add.at(importance, bf, gain[best])
+        value[l_ids] = _leaf(GLb, HLb, lam, alpha)
+        value[r_ids] = _leaf(GRb, HRb, lam, alpha)
+        np.add.at(importance, bf, bgain)
         which = np.full(K, -1)
         which[split_k] = np.arange(S)
         sj = which[ak]
@@ -202,6 +240,7 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         go_left = Xb[ar, bf[sj]] <= bbin[sj]
         ak = np.where(go_left, sj, S + sj)
         frontier = np.concatenate((l_ids, r_ids))
+        frontier_tree = np.concatenate((frontier_tree[split_k], frontier_tree[split_k]))
         depth += 1
     return {"feature": feature[:size], "threshold": threshold[:size], "left": left[:size],
             "right": right[:size], "value": value[:size], "n_trees": T}, importance

@@ -180,52 +180,26 @@ def train_and_promote_daily_model(spark: SparkSession, tables_dir: str) -> DataF
                              _registry(spark, tables_dir), DAILY_KEY, _daily_names(spark))
 
 
-def forecast_next_day_global(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tomorrow's all-store sales from the newest daily row with the production model.
-
-    The daily model is trained and promoted first, so the production version
-    is one whose artifact exists; the forecast is appended to the ledger.
-    """
-    train_and_promote_daily_model(spark, tables_dir)
-    registry = read_latest(spark, table_path(spark, "model_registry"))
-    production = reg.production_models(registry).where(
-        F.col("name") == reg.DAILY_MODEL_NAME)
-    stored = champion_artifacts(spark, production)
-    models = stored.join(production.select("name", "run_id", F.col("version").alias("v")),
-                         ["name", "run_id"]).drop("version").withColumnRenamed("v", "version")
-    latest = latest_rows(daily_features(spark, tables_dir), []).withColumn(
-        DAILY_KEY, F.lit(DAILY_SERIES))
-    scored = fc.score_rows(latest, models, DAILY_KEY, ["datetime"], "datetime timestamp_ntz")
-    feature_date = F.to_date("datetime")
-    out = materialize(scored.join(models.select(DAILY_KEY, "name", "version"), DAILY_KEY).select(
-        feature_date.alias("feature_date"), F.date_add(feature_date, 1).alias("prediction_date"),
-        F.col("name").alias("model_name"), F.col("version").alias("model_version"), "status",
-        F.col("prediction").alias("predicted_sales")))
-    batch = out.where(F.col("status") == "ok").withColumn("location_id",
-                                                          F.lit(None).cast("string"))
-    append_forecasts(spark, batch.select(*LEDGER_COLUMNS), table_path(spark, "forecast_ledger"))
-    return out
-
-
-def forecast_with_production_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day forecast of every store with its production model, appended to the ledger.
-
-    Store models are selected, refit, registered and promoted first (without
-    tuning), so every store's production version has a stored artifact.
+def forecast_with_production(spark: SparkSession, split: DataFrame, registry: DataFrame,
+                             key: str, names: DataFrame, latest: DataFrame,
+                             tuned: bool) -> DataFrame:
+    """Train and promote, then forecast each series' newest row with its production model.
+
+    Training first guarantees that the production version of every series
+    has a stored artifact.  The forecasts (dated one day after their feature
+    date) are appended to the forecast ledger; a replay adds nothing.
     """
-    split = materialize(store_split_rows(spark, tables_dir))
-    train_and_promote(spark, split, _registry(spark, tables_dir), KEY, _store_names(split),
-                      tuned=False)
-    registry = read_latest(spark, table_path(spark, "model_registry"))
-    production = reg.production_models(registry).join(_store_names(split), "name")
+    train_and_promote(spark, split, registry, key, names, tuned=tuned)
+    current = read_latest(spark, table_path(spark, "model_registry"))
+    production = reg.production_models(current).join(names, "name")
     stored = champion_artifacts(spark, production)
-    models = (stored.drop("version", KEY)
-              .join(production.select("name", "run_id", "version", KEY), ["name", "run_id"]))
-    latest = latest_rows(split.drop("target", "split"), [KEY])
-    scored = fc.score_rows(latest, models, KEY, ["datetime"], "datetime timestamp_ntz")
+    models = (stored.drop("version", key)
+              .join(production.select("name", "run_id", "version", key), ["name", "run_id"]))
+    scored = fc.score_rows(latest, models, key, ["datetime"], "datetime timestamp_ntz")
     feature_date = F.to_date("datetime")
-    out = materialize(scored.join(models.select(KEY, "name", "version"), KEY).select(
-        KEY, feature_date.alias("feature_date"),
+    location = F.col(key) if key == KEY else F.lit(None).cast("string")
+    out = materialize(scored.join(models.select(key, "name", "version"), key).select(
+        location.alias("location_id"), feature_date.alias("feature_date"),
         F.date_add(feature_date, 1).alias("prediction_date"),
         F.col("prediction").alias("predicted_sales"), F.col("name").alias("model_name"),
         F.col("version").alias("model_version"), "status"))
@@ -234,6 +208,29 @@ def forecast_with_production_models(spark: SparkSession, tables_dir: str) -> Dat
     return out
 
 
+def forecast_daily(spark: SparkSession, tables_dir: str, tuned: bool = True) -> DataFrame:
+    """Tomorrow's all-store sales from the newest daily row with the production model."""
+    latest = latest_rows(daily_features(spark, tables_dir), []).withColumn(
+        DAILY_KEY, F.lit(DAILY_SERIES))
+    out = forecast_with_production(spark, _daily_split(spark, tables_dir),
+                                   _registry(spark, tables_dir), DAILY_KEY,
+                                   _daily_names(spark), latest, tuned)
+    return out.drop("location_id")
+
+
+def forecast_next_day_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tomorrow's all-store sales with the (freshly trained and promoted) production model."""
+    return forecast_daily(spark, tables_dir, tuned=True)
+
+
+def forecast_stores(spark: SparkSession, tables_dir: str, tuned: bool = False) -> DataFrame:
+    """Tomorrow's sales of every store with its production model."""
+    split = materialize(store_split_rows(spark, tables_dir))
+    latest = latest_rows(split.drop("target", "split"), [KEY])
+    return forecast_with_production(spark, split, _registry(spark, tables_dir), KEY,
+                                    _store_names(split), latest, tuned)
+
+
 # --- decisions on the screening models ----------------------------------------------------
 
 def _screened(spark: SparkSession, tables_dir: str):
