@@ -158,6 +158,30 @@ def ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.ranking_metrics(pairs, "retrieved", "relevant", TOP_K)
 
 
+def item_reference_descriptions(lines: DataFrame) -> DataFrame:
+    """Each stock code's most frequent description (ties to the smallest text)."""
+    counts = (lines.where(F.col("Description").isNotNull())
+              .groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("_n")))
+    return counts.groupBy("StockCode").agg(
+        F.min_by(F.col("Description"), F.struct(-F.col("_n"), F.col("Description")))
+        .alias("reference"))
+
+
+def text_overlap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How consistently till lines describe their item, as summarised text-overlap scores.
+
+    Every line with a description is scored against its item's most frequent
+    description (ROUGE-1, -2, -L, -Lsum, BLEU); the scores are summarised per
+    metric.
+    """
+    lines = read_table(spark, tables_dir, "retail_lines").where(
+        F.col("Description").isNotNull())
+    pairs = lines.join(item_reference_descriptions(lines), "StockCode")
+    scored = ev.text_overlap_scores(pairs, "Description", "reference")
+    long = scored.select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")
+    return ev.score_summary(materialize(long), "metric", "value")
+
+
 # --- the same results in DuckDB SQL ------------------------------------------
 
 PROMOTION_SALES_ASSOCIATION_SQL = """
