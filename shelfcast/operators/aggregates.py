@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import day_name, day_of_week, month_label
 
 
+def _total(value_col: str):
+    return F.coalesce(F.sum(value_col), F.lit(0.0)).cast("double").alias(value_col)
+
+
 def total_store_sales(days: DataFrame, key: str = "location_id",
                       value_col: str = "quantity") -> DataFrame:
-    """Quantity per store over the whole history."""
-    return days.groupBy(key).agg(F.sum(value_col).cast("double").alias(value_col))
+    """Quantity per store over the whole history (0 when all are missing).
+
+    ``days`` may be store-days or the records themselves: a sum of daily sums
+    equals the sum of the records, so the store-day step can be skipped.
+    """
+    return days.groupBy(key).agg(_total(value_col))
 
 
 def monthly_store_sales(days: DataFrame, key: str = "location_id",
                         time_col: str = "datetime", value_col: str = "quantity") -> DataFrame:
     """Quantity per store and ``yyyy-MM`` month."""
     return (days.groupBy(F.col(key), month_label(time_col).alias("month_year"))
-            .agg(F.sum(value_col).cast("double").alias(value_col)))
+            .agg(_total(value_col)))
 
 
 def weekday_store_sales(days: DataFrame, key: str = "location_id",
@@ -33,7 +41,7 @@ def weekday_store_sales(days: DataFrame, key: str = "location_id",
     """Quantity per store and weekday, Monday first, with the English day name."""
     return (days.groupBy(F.col(key), day_of_week(time_col).alias("day_of_week"),
                          day_name(time_col).alias("day_name"))
-            .agg(F.sum(value_col).cast("double").alias(value_col))
+            .agg(_total(value_col))
             .orderBy(key, "day_of_week"))
 
 

@@ -51,7 +51,7 @@ def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors = materialize(fc.naive_errors(_naive_test(spark, tables_dir), [KEY]))
     scores = errors.select(KEY, "rmse", "mae").unpivot([KEY], ["rmse", "mae"], "metric",
                                                         "value")
-    return ev.score_summary(scores, "metric", "value")
+    return ev.score_summary(scores, "metric", "value", metrics_bound=2)
 
 
 def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,8 @@ def text_overlap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = lines.join(item_reference_descriptions(lines), "StockCode")
     scored = ev.text_overlap_scores(pairs, "Description", "reference")
     long = scored.select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")
-    return ev.score_summary(materialize(long), "metric", "value")
+    return ev.score_summary(materialize(long), "metric", "value",
+                            metrics_bound=len(ev.TEXT_SCORES))
 
 
 # --- the same results in DuckDB SQL ------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import aggregates as agg
 from shelfcast.operators.joins import keep_items
 from shelfcast.operators.quantiles import exact_percentiles
+from shelfcast.functions.calendar import day_start
 from shelfcast.operators.records import sales_records, store_days
 from shelfcast.plans.features import SALES_RECORDS_SQL, STORE_DAYS_SQL, load_records
 from shelfcast.sources.tables import json_records, read_table
@@ -26,19 +27,32 @@ def _store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_days(load_records(spark, tables_dir))
 
 
+def _store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a store, as (datetime, location_id, quantity).
+
+    The store reports sum these straight to their own grain: summing the
+    store-days first would give the same totals with one more shuffle.
+    """
+    records = load_records(spark, tables_dir)
+    return records.where(F.col("store_nbr").isNotNull()).select(
+        day_start("date").alias("datetime"),
+        F.col("store_nbr").cast("string").alias("location_id"),
+        F.col("unit_sales").alias("quantity"))
+
+
 def total_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per store over the whole history."""
-    return agg.total_store_sales(_store_days(spark, tables_dir))
+    return agg.total_store_sales(_store_records(spark, tables_dir))
 
 
 def monthly_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per store and calendar month."""
-    return agg.monthly_store_sales(_store_days(spark, tables_dir))
+    return agg.monthly_store_sales(_store_records(spark, tables_dir))
 
 
 def weekday_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per store and weekday, Monday first."""
-    return agg.weekday_store_sales(_store_days(spark, tables_dir))
+    return agg.weekday_store_sales(_store_records(spark, tables_dir))
 
 
 def store_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +113,7 @@ def describe_columns(records: DataFrame, columns: list[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     quartiles = exact_percentiles(valid, "column_name", "value", [0.25, 0.5, 0.75],
-                                  ["p25", "p50", "p75"]).drop("n")
+                                  ["p25", "p50", "p75"], groups_bound=len(columns)).drop("n")
     return (moments.join(quartiles, "column_name")
             .select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75",
                     "max"))
