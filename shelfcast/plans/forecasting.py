@@ -162,6 +162,22 @@ def train_store_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("family").alias("model_family"), "cv_rmse", "test_rmse", "test_mae"))
 
 
+def forecast_gain_over_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each store's chosen model improves on 'tomorrow equals today'.
+
+    Both forecasts are scored on the store's test rows; the gain is
+    ``(naive - model) / naive * 100`` for RMSE and for MAE.
+    """
+    split = materialize(store_split_rows(spark, tables_dir))
+    models, _, _ = train_models(spark, split)
+    errors = materialize(models).select(KEY, "family", F.col("test_rmse").alias("rmse"),
+                                        F.col("test_mae").alias("mae"))
+    naive = fc.naive_errors(split.where(F.col("split") == "test"), [KEY])
+    return fc.naive_gain(errors, naive, [KEY]).select(
+        KEY, F.col("family").alias("model_family"), "rmse", "mae", "naive_rmse", "naive_mae",
+        "rmse_gain_pct", "mae_gain_pct")
+
+
 def cross_validate_store_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Walk-forward scores of both candidate families for every store."""
     split = materialize(store_split_rows(spark, tables_dir))
