@@ -22,6 +22,7 @@ from shelfcast.operators.joins import (
     forward_fill_prices,
     join_dimensions,
 )
+from shelfcast.operators.filters import filter_date_range, filter_members, select_columns
 from shelfcast.operators.records import sales_records
 from shelfcast.plans.features import SALES_RECORDS_SQL
 from shelfcast.session import table_path
@@ -100,12 +101,11 @@ def assemble_sample(spark: SparkSession, tables_dir: str, start: dt.date = SAMPL
     oil price, store traffic and the holiday flag.
     """
     feed = read_table(spark, tables_dir, "store_sales")
-    window = F.col("date").between(F.lit(start), F.lit(end)) & F.col("store_nbr").isin(
-        list(stores))
-    records = sales_records(feed.where(window), SALES_COLUMNS)
+    sliced = filter_members(filter_date_range(feed, "date", start, end), "store_nbr", stores)
+    records = sales_records(sliced, SALES_COLUMNS)
     oil = forward_fill_prices(feed.select("date").distinct(),
                               read_table(spark, tables_dir, "oil_prices"))
-    oil = oil.where(F.col("date").between(F.lit(start), F.lit(end)))
+    oil = filter_date_range(oil, "date", start, end)
     products = read_table(spark, tables_dir, "products").select("item_nbr")
     store_dim = read_table(spark, tables_dir, "stores").select("store_nbr", "cluster", "state")
     traffic = store_traffic_per_day(read_table(spark, tables_dir, "store_traffic"))
@@ -117,7 +117,7 @@ def assemble_sample(spark: SparkSession, tables_dir: str, start: dt.date = SAMPL
 
 def assemble_sales_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the working sample (stores 1-3, first half of 2017)."""
-    sample = assemble_sample(spark, tables_dir).select(*SAMPLE_COLUMNS)
+    sample = select_columns(assemble_sample(spark, tables_dir), SAMPLE_COLUMNS)
     return publish(spark, sample, table_path(spark, "assembled_sample"))
 
 

@@ -178,6 +178,30 @@ def forecast_gain_over_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rmse_gain_pct", "mae_gain_pct")
 
 
+POOLED_PARAMS = {"n_estimators": 100, "max_depth": 12, "min_samples_split": 2}
+
+
+def pooled_store_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One forest for all stores, fitted with MLlib on every store's train rows.
+
+    The store number is a predictor, so the pooled model shares what stores
+    have in common while still telling them apart.  Test errors per store
+    are reported next to the naive forecast's.
+    """
+    from shelfcast.operators.mllib_models import fit_pipeline
+
+    split = materialize(store_split_rows(spark, tables_dir).withColumn(
+        "store", F.col(KEY).cast("double")))
+    predictors = [*fc.PREDICTORS, "store"]
+    model = fit_pipeline(split.where(F.col("split") == "train"), predictors, "target",
+                         "random_forest", POOLED_PARAMS, seed=17)
+    scored = model.transform(split.where(F.col("split") == "test"))
+    errors = fc.forecast_errors(scored, [KEY]).withColumnRenamed("rows", "test_rows")
+    naive = fc.naive_errors(split.where(F.col("split") == "test"), [KEY])
+    return errors.join(naive.select(KEY, F.col("rmse").alias("naive_rmse"),
+                                    F.col("mae").alias("naive_mae")), KEY)
+
+
 def cross_validate_store_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Walk-forward scores of both candidate families for every store."""
     split = materialize(store_split_rows(spark, tables_dir))
