@@ -2,37 +2,17 @@
 
 A window without ``partitionBy`` moves every row into one task.  Here the
 rows are range-partitioned on the order columns (Spark samples the
-boundaries), each partition adds its own running sums in one Arrow pass, and
-the partition totals (one row per partition, a bound set by the partition
-count) are prefix-summed into offsets that are broadcast back.
+boundaries), a window per range partition adds the running sums inside it,
+and the partition totals (one row per partition, a bound set by the
+partition count) are prefix-summed into offsets that are broadcast back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _local_running(value_cols: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {c: 0 for c in value_cols}
-        rows = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            extra = {"_row": pd.RangeIndex(rows + 1, rows + len(pdf) + 1).to_numpy()}
-            rows += len(pdf)
-            for c in value_cols:
-                cum = pdf[c].fillna(0).cumsum() + carry[c]
-                carry[c] = cum.iloc[-1]
-                extra[f"{c}_cum"] = cum.to_numpy()
-            yield pdf.assign(**extra)
-
-    return run
 
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], value_cols: Sequence[str] = (),
@@ -46,14 +26,15 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], value_cols: Seq
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = (df.repartitionByRange(n_parts, *order_cols)
-               .sortWithinPartitions(*order_cols)
                .withColumn("_pid", F.spark_partition_id().cast("long")))
-    fields = list(ordered.schema.fields) + [T.StructField("_row", T.LongType())]
+    # Running sums inside each range partition: one window partition per
+    # range, so no task holds more than its own range.
+    within = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ordered.withColumn("_row", F.row_number().over(
+        Window.partitionBy("_pid").orderBy(*order_cols)).cast("long"))
     for c in value_cols:
-        fields.append(T.StructField(f"{c}_cum", ordered.schema[c].dataType
-                                    if isinstance(ordered.schema[c].dataType, T.DoubleType)
-                                    else T.LongType()))
-    local = ordered.mapInPandas(_local_running(list(value_cols)), T.StructType(fields))
+        local = local.withColumn(f"{c}_cum", F.sum(F.coalesce(F.col(c), F.lit(0))).over(within))
     totals = local.groupBy("_pid").agg(
         F.max("_row").alias("_rows"), *[F.max(f"{c}_cum").alias(f"_{c}_tot") for c in value_cols])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

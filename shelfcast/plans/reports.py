@@ -138,6 +138,30 @@ def keep_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_items(records, top, bound=10).select(*SALES_COLUMNS)
 
 
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: how many sales records arrived late and how late.
+
+    The delay is whole days from the business date to the arrival day; a
+    record is late when it arrives more than one day after its date.  Late
+    records still count in every total, which is why the streams keep no
+    watermark.
+    """
+    records = load_records(spark, tables_dir, ["id", "date", "store_nbr", "loaded_at"])
+    delays = records.where(F.col("store_nbr").isNotNull()).select(
+        F.col("store_nbr").cast("string").alias("location_id"),
+        F.datediff(F.to_date("loaded_at"), F.col("date")).alias("delay_days"))
+    summary = delays.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("delay_days") > 1).alias("late_records"),
+        F.max("delay_days").alias("max_delay_days"))
+    pct = exact_percentiles(delays, "location_id", "delay_days", [0.5, 0.95],
+                            ["median_delay_days", "p95_delay_days"]).drop("n")
+    return (summary.join(pct, "location_id")
+            .withColumn("late_share", F.col("late_records") / F.col("records"))
+            .select("location_id", "records", "late_records", "late_share",
+                    "median_delay_days", "p95_delay_days", "max_delay_days"))
+
+
 # --- the same results in DuckDB SQL ------------------------------------------
 
 TOTAL_STORE_SALES_SQL = "WITH " + STORE_DAYS_SQL + """
@@ -200,6 +224,18 @@ FROM (SELECT item_nbr, CAST(COALESCE(SUM(unit_sales), 0) AS DOUBLE) AS total_sal
       FROM records GROUP BY 1)
 ORDER BY total_sales DESC, item_nbr LIMIT 10"""
 
+LATE_DELIVERY_REPORT_SQL = "WITH " + SALES_RECORDS_SQL + """,
+d AS (SELECT CAST(store_nbr AS VARCHAR) AS location_id,
+             date_diff('day', date, CAST(loaded_at AS DATE)) AS delay_days
+      FROM records WHERE store_nbr IS NOT NULL)
+SELECT location_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count_if(delay_days > 1) AS BIGINT) AS late_records,
+       count_if(delay_days > 1) / count(*) AS late_share,
+       quantile_cont(delay_days, 0.5) AS median_delay_days,
+       quantile_cont(delay_days, 0.95) AS p95_delay_days,
+       max(delay_days) AS max_delay_days
+FROM d GROUP BY 1"""
+
 KEEP_TOP_ITEMS_SQL = "WITH " + SALES_RECORDS_SQL + """,
 top AS (
   SELECT item_nbr FROM (SELECT item_nbr, COALESCE(SUM(unit_sales), 0) AS t

@@ -22,6 +22,7 @@ CASES = [
     (reports.describe_sales_columns, reports.DESCRIBE_SALES_COLUMNS_SQL, False),
     (reports.top_items, reports.TOP_ITEMS_SQL, False),
     (reports.keep_top_items, reports.KEEP_TOP_ITEMS_SQL, False),
+    (reports.late_delivery_report, reports.LATE_DELIVERY_REPORT_SQL, False),
 ]
 
 
