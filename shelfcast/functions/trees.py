@@ -129,9 +129,12 @@ def _best_dense(keys, g, h, Gn, Hn, K, f, B, n_cuts, allowed, min_child, lam, al
 
 def _best_sparse(keys, g, h, Gn, Hn, f, B, n_cuts, min_child, lam, alpha):
     """Best split per open node from the (node, feature, bin) keys that occur."""
-    uk, inv = np.unique(keys, return_inverse=True)
-    gs = np.bincount(inv, g, minlength=uk.size)
-    hs = np.bincount(inv, h, minlength=uk.size)
+    order = np.argsort(keys)
+    ks = keys[order]
+    heads = np.concatenate(([0], np.flatnonzero(np.diff(ks)) + 1))
+    uk = ks[heads]
+    gs = np.add.reduceat(g[order], heads)
+    hs = np.add.reduceat(h[order], heads)
     seg = uk // B                        # node-feature segment of each key
     nk, jf, bb = seg // f, seg % f, uk % B
     starts = np.concatenate(([0], np.flatnonzero(np.diff(seg)) + 1))
@@ -188,6 +191,7 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
     ak = at.copy()                       # frontier index of each open pair
     frontier = np.arange(T)
     frontier_tree = np.arange(T)
+    all_features = bool(feature_mask.all())
     depth = 0
     while frontier.size and at.size and (max_depth is None or depth < max_depth):
         K = frontier.size
@@ -197,10 +201,12 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         if not keep.any():
             break
         at, ar, ag, ah, ak = at[keep], ar[keep], ag[keep], ah[keep], ak[keep]
-        allowed = feature_mask[at].ravel()
-        keys = ((ak[:, None] * f + np.arange(f)[None, :]) * B + Xb[ar]).ravel()[allowed]
-        gg = np.repeat(ag, f)[allowed]
-        hh = np.repeat(ah, f)[allowed]
+        keys = ((ak[:, None] * f + np.arange(f)[None, :]) * B + Xb[ar]).ravel()
+        gg = np.repeat(ag, f)
+        hh = np.repeat(ah, f)
+        if not all_features:
+            allowed = feature_mask[at].ravel()
+            keys, gg, hh = keys[allowed], gg[allowed], hh[allowed]
         if K * f * B <= max(4 * keys.size, 1 << 14):
             found = _best_dense(keys, gg, hh, Gn, Hn, K, f, B, n_cuts,
                                 feature_mask[frontier_tree], min_child, lam, alpha)

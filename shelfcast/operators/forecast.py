@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import trees
 from shelfcast.operators.timeseries import chronological_split, next_step_target
+from shelfcast.session import ship_package
 
 PREDICTORS = ["total_sales", "day_of_week", "month", "is_weekend", "lag_1", "lag_7",
               "rolling_mean_7"]
@@ -147,6 +148,7 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     partition count is kept as is, and the grouping that follows reuses
     this partitioning instead of shuffling again.
     """
+    ship_package(df.sparkSession)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(2 * parallelism, 1), *cols)
 

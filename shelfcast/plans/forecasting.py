@@ -20,7 +20,7 @@ from shelfcast.operators.ledger import LEDGER_COLUMNS, append_forecasts
 from shelfcast.operators.registry import store_model_name
 from shelfcast.operators.timeseries import first_rows, latest_rows, walk_forward_folds
 from shelfcast.plans.features import daily_features, store_features
-from shelfcast.session import ensure_checkpoint_dir, table_path
+from shelfcast.session import checkpoint, table_path
 from shelfcast.sources.tables import publish, read_splits, write_parquet, write_splits
 
 KEY = "location_id"
@@ -32,8 +32,7 @@ N_TRIALS = 50
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the session's checkpoint folder, cutting its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def store_split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
