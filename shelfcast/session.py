@@ -31,6 +31,10 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Checkpoint files of lineages no longer referenced are removed by Spark.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams de-duplicate record ids without a watermark, so their state
+    # grows with the feed; RocksDB keeps it on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
