@@ -1,4 +1,4 @@
-"""Canonical sales contract: cleaning-plan steps, alias mapping and validation.
+"""Canonical sales schema: cleaning-plan steps, alias mapping and validation.
 
 Any raw sales table is turned into the ten canonical columns below.  Source
 columns are matched by name after trimming and ignoring case, spaces and
@@ -34,7 +34,7 @@ class CanonicalColumn:
 
 
 # The canonical sales columns, their kinds and the source names each accepts
-# (in preference order), as the contract defines them.
+# (in preference order), as the canonical schema defines them.
 CANONICAL_COLUMNS: tuple[CanonicalColumn, ...] = (
     CanonicalColumn("event_id", "string", False,
                     ("transaction_id", "invoice", "invoiceno", "orderid", "sales_id",
@@ -274,7 +274,7 @@ def canonicalize(df: DataFrame, overrides: Mapping[str, str] | None = None,
                  timestamp_formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS) -> DataFrame:
     """Map a raw sales table onto the canonical columns in one projection.
 
-    Canonical columns come first in contract order, then the unmatched
+    Canonical columns come first in schema order, then the unmatched
     source columns in their original order.  ``event_id`` is derived from
     location, item and day when the table has no identifier column, and
     ``total_value`` from quantity and price when both exist.

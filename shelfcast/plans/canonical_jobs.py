@@ -1,4 +1,4 @@
-"""Jobs that profile raw sales tables, map them to the canonical contract,
+"""Jobs that profile raw sales tables, map them to the canonical schema,
 validate and publish them, run a cleaning plan, and narrow numeric types.
 
 Two raw layouts are supported out of the box: the store sales feed and the
@@ -16,7 +16,7 @@ from shelfcast.sources.tables import publish, read_table, write_parquet
 
 
 class ValidationFailed(RuntimeError):
-    """A canonical table broke the contract; nothing was published."""
+    """A canonical table broke the canonical schema; nothing was published."""
 
 
 def profile_retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def canonicalize_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_canonical_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract findings for both canonical tables, one row per source."""
+    """Schema findings for both canonical tables, one row per source."""
     retail = validate_canonical(canonical_retail_lines(spark, tables_dir), "retail_lines")
     store = validate_canonical(canonical_store_sales(spark, tables_dir), "store_sales")
     return retail.unionByName(store)
