@@ -34,8 +34,7 @@ def forest_estimator(params: dict | None, features: str, label: str, seed: int):
     return RandomForestRegressor(
         featuresCol=features, labelCol=label, numTrees=int(p["n_estimators"]),
         maxDepth=_depth(p["max_depth"]), minInstancesPerNode=1,
-        featureSubsetStrategy="all", bootstrap=True, seed=seed,
-        maxMemoryInMB=1024, cacheNodeIds=True)
+        featureSubsetStrategy="all", bootstrap=True, seed=seed, cacheNodeIds=True)
 
 
 def boosted_estimator(params: dict | None, features: str, label: str, seed: int):
@@ -49,7 +48,7 @@ def boosted_estimator(params: dict | None, features: str, label: str, seed: int)
         stepSize=float(p["learning_rate"]), subsamplingRate=float(p["subsample"]),
         minInstancesPerNode=max(1, int(p["min_child_weight"])),
         featureSubsetStrategy=str(float(p["colsample_bytree"])), seed=seed,
-        maxMemoryInMB=1024, cacheNodeIds=True)
+        cacheNodeIds=True)
 
 
 def fit_pipeline(train: DataFrame, predictors: Sequence[str], label: str, family: str,

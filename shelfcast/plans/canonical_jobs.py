@@ -93,7 +93,7 @@ def downcast_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     plans = []
     for name in ("store_sales", "retail_lines"):
         raw = read_table(spark, tables_dir, name)
-        plan = downcast_plan(raw, name).cache()
+        plan = downcast_plan(raw, name)
         write_parquet(apply_downcast(raw, plan), table_path(spark, f"{name}_narrowed"))
         plans.append(plan)
     return plans[0].unionByName(plans[1])

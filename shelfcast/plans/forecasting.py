@@ -177,7 +177,7 @@ def forecast_gain_over_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rmse_gain_pct", "mae_gain_pct")
 
 
-POOLED_PARAMS = {"n_estimators": 100, "max_depth": 12, "min_samples_split": 2}
+POOLED_PARAMS = {"n_estimators": 60, "max_depth": 10, "min_samples_split": 2}
 
 
 def pooled_store_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def register_challengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = stores.select(reg.store_model_name(F.col("store_nbr")).alias("name")).unionByName(
         spark.range(1).select(F.lit(reg.DAILY_MODEL_NAME).alias("name")))
     token, now = _run_token()
-    new = reg.register_challengers(registry, names, token, now).cache()
+    new = reg.register_challengers(registry, names, token, now)
     _save_registry(spark, registry.unionByName(new))
     return new.select("name", "version", "current_stage", "tags", "run_id")
 

@@ -16,6 +16,7 @@ from shelfcast.operators.quantiles import exact_percentiles
 from shelfcast.functions.calendar import day_start
 from shelfcast.operators.records import sales_records, store_days
 from shelfcast.plans.features import SALES_RECORDS_SQL, STORE_DAYS_SQL, load_records
+from shelfcast.session import checkpoint
 from shelfcast.sources.tables import json_records, read_table
 
 SALES_COLUMNS = ["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion",
@@ -58,9 +59,9 @@ def weekday_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three store reports as JSON objects, one per report row.
 
-    The store-days are computed once and cached for the three reports.
+    The store-days are computed once and checkpointed for the three reports.
     """
-    days = _store_days(spark, tables_dir).cache()
+    days = checkpoint(_store_days(spark, tables_dir))
     parts = [
         ("total", agg.total_store_sales(days)),
         ("monthly", agg.monthly_store_sales(days)),
