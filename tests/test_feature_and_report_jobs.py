@@ -31,3 +31,24 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql, ordered):
     tables = request.getfixturevalue(which)
     assert_same_rows(spark_rows(job(spark, tables)), duckdb_rows(tables, sql), ordered)
+
+
+def test_store_report_json_parses_back_to_the_reports(spark, sf_small):
+    import json
+
+    rows = reports.store_report_json(spark, sf_small).collect()
+    by_report = {}
+    for r in rows:
+        by_report.setdefault(r.report, []).append(json.loads(r.record))
+    expected = {"total": reports.total_store_sales, "monthly": reports.monthly_store_sales,
+                "weekday": reports.weekday_store_sales}
+    for name, job in expected.items():
+        df = job(spark, sf_small)
+        want = sorted(tuple(x.asDict().items()) for x in df.collect())
+        got = sorted(tuple((k, rec[k]) for k in df.columns) for rec in by_report[name])
+        assert all(set(rec) == set(df.columns) for rec in by_report[name])
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            for (gk, gv), (wk, wv) in zip(g, w):
+                assert gk == wk
+                assert gv == wv or abs(gv - wv) < 1e-6
