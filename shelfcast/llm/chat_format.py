@@ -19,7 +19,7 @@ ROLE_BREAK = "<|br|>"
 
 def escape(text: Column) -> Column:
     r"""Put one more backslash into every ``<``, backslashes, ``|``; no ``<|`` is left."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
