@@ -26,6 +26,10 @@ UNSETTLED = re.compile("[^\0-\u024f\u0391-\u03a1\u03a3-\u03ff\u0410-\u044f\u2010
 #: The tokenizers' own splitting patterns, with and without white space.
 BYTE_LEVEL = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: ``WORDS`` with the letters and numbers spelled out for texts of Latin script, where it is the faster pattern.
+LATIN_LETTERS, LATIN_NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^{BLANK}{LATIN_LETTERS}{LATIN_NUMBERS}]+")
+NOT_LATIN = re.compile("[^\0-\u017f\u2010-\u2027]")
 #: Byte-level vocabularies write bytes as printable characters: themselves, or the next free one from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)}.difference(PRINTABLE)))}
@@ -50,6 +54,8 @@ class PartCache:
     def split(self, text: str) -> list[str]:
         """The text's parts in order; special tokens stand alone."""
         if "<|" not in text:
+            if self.lowers and not NOT_LATIN.search(text):
+                return LATIN_WORDS.findall(text.lower())
             return PART.findall(text)
         return [part for k, own in enumerate(self.special.split(text)) for part in ([own] if k % 2 else PART.findall(own))]
 
