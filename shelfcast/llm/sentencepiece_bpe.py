@@ -36,12 +36,15 @@ class BpeEncoder:
         self.bytes = [model.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
         if not all(map(model.is_byte, self.bytes)) or any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.ids):
             raise ValueError("the model needs byte fallback and pieces that begin at spaces")
-        self.surfaces = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
+        surfaces = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
         for value, index in enumerate(self.bytes):
-            self.surfaces[index] = bytes([value])
+            surfaces[index] = bytes([value])
         for index in range(self.size):
             if model.is_control(index):
-                self.surfaces[index] = b""
+                surfaces[index] = b""
+        self.surface_sizes = np.array([*map(len, surfaces)])
+        self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
+        self.surface_bytes = np.frombuffer(b"".join(surfaces), np.uint8)
         # A better score merges first; equal scores merge from the left.
         scores = np.array([model.get_score(k) for k in range(self.size)])
         self.ranks = np.append(np.unique(-scores, return_inverse=True)[1], NEVER).astype(np.int32)
@@ -152,10 +155,17 @@ class BpeEncoder:
         known = self.learn(set().union(*split))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; the space put before the first word is taken away."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if ids and self.pieces[ids[0]].startswith(SPACE) else text
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ids that lie one after the other and end at ``ends``.
+
+        The space put before a text's first word is taken away.
+        """
+        sizes = self.surface_sizes[ids]
+        stops = np.cumsum(sizes)
+        data = self.surface_bytes[np.arange(sizes.sum()) + np.repeat(self.surface_starts[ids] - stops + sizes, sizes)].tobytes()
+        marks, begins = np.append(0, stops)[np.append(0, ends)].tolist(), np.append(0, ends[:-1])
+        spaced = [first < end and self.pieces[ids[first]].startswith(SPACE) for first, end in zip(begins, ends)]
+        return [data[start + space:stop].decode(errors="replace") for start, stop, space in zip(marks, marks[1:], spaced)]
 
 
 #: No piece goes on past a word's end or holds a line break, so these parts are encoded on their own.
@@ -190,8 +200,9 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     definition = read_definition(model_file)
 
     def run(batch):
-        model = encoder(definition)
-        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
-                "decoded": [model.decode(ids) for ids in batch.column("ids").to_pylist()]}
+        column = batch.column("ids")
+        ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+        return {"doc_id": batch.column("doc_id"), "ids": column,
+                "decoded": encoder(definition).decode(column.flatten().to_numpy(), ends)}
 
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string")
