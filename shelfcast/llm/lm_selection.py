@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import map_batches, texts_of
 from shelfcast.llm.tokenizers import REMEMBERED
 
-WORD_SLOTS, PAIR_SLOTS = 1 << 18, 1 << 20
+WORD_SLOTS, PAIR_SLOTS = 1 << 17, 1 << 19
 #: Weight of the pair's own frequency against the word's, and of a word's against an even spread.
 PAIR_SHARE, WORD_SHARE = 0.6, 0.95
 
@@ -71,16 +71,17 @@ def count_slots(docs: DataFrame) -> DataFrame:
 
 
 def fit_models(docs: DataFrame) -> Broadcast:
-    """Counts of both models by slot, sent to all tasks: never more than 20 MB."""
-    rows = count_slots(docs).toPandas()
-    models = np.zeros((2, WORD_SLOTS + PAIR_SLOTS))
-    models[0, rows.slot], models[1, rows.slot] = rows.n_target, rows.n
+    """Counts of both models by slot, sent to all tasks: never more than 6 MB."""
+    rows = count_slots(docs).toArrow()
+    slot = rows.column("slot").to_numpy()
+    models = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
+    models[0, slot], models[1, slot] = rows.column("n_target").to_numpy(), rows.column("n").to_numpy()
     return docs.sparkSession.sparkContext.broadcast(models)
 
 
 @lru_cache(1)
 def _counts(models: Broadcast) -> np.ndarray:
-    return models.value
+    return models.value.astype(np.float64)
 
 
 def losses(texts: list[str], counts: np.ndarray) -> np.ndarray:
