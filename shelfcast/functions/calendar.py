@@ -36,3 +36,15 @@ def calendar_features(df: DataFrame, ts: str = "datetime") -> DataFrame:
     return (df.withColumn("day_of_week", dow)
               .withColumn("month", F.month(ts).cast("long"))
               .withColumn("is_weekend", F.when(dow >= 5, 1).otherwise(0).cast("long")))
+
+
+def wall_time(text: Column, fmt: str) -> Column:
+    """Zone-less timestamp of a text in ``fmt``, null if it has another form.
+
+    The text is read as UTC and counted from the epoch, so the session's time
+    zone and its clock changes play no part.
+    """
+    read = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} xx"))
+    seconds = F.unix_micros(read).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.calendar import wall_time
 from shelfcast.operators.records import nan_to_null
 
 
@@ -104,8 +105,7 @@ def parse_timestamp(col: Column, dtype: T.DataType,
     if isinstance(dtype, (T.DateType, T.TimestampType)):
         return col.cast("timestamp_ntz")
     text = col.cast("string")
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.coalesce(*[wall_time(text, fmt) for fmt in formats])
 
 
 def convert(col: Column, dtype: T.DataType, kind: str,

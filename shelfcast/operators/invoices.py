@@ -16,7 +16,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ordering import running_totals
 
 MONEY = "decimal(20,2)"
@@ -124,8 +123,11 @@ def customers_with_details(customers: DataFrame) -> DataFrame:
 def attach_customers(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep ``customer_id`` only where it names a customer with real details."""
     real = customers_with_details(customers).select(F.col("id").alias("_cid"))
-    linked = invoices.join(real, invoices["customer_id"] == real["_cid"], "left")
-    return linked.withColumn("customer_id", F.col("_cid")).drop("_cid")
+    known = invoices.where(F.col("customer_id").isNotNull())
+    linked = known.join(real, known["customer_id"] == real["_cid"], "left")
+    # Invoices without a customer would all meet in one partition of the join.
+    return (linked.withColumn("customer_id", F.col("_cid")).drop("_cid")
+            .unionByName(invoices.where(F.col("customer_id").isNull())))
 
 
 NUMBER_PATTERN = r"^INV-(\d+)-(\d+)$"
@@ -206,10 +208,10 @@ def find_invoices(invoices: DataFrame, numbers: DataFrame | None = None,
         out = out.where(F.col("status") == F.lit(status))
     if numbers is not None:
         keys = numbers.select(F.col(numbers.columns[0]).alias("invoice_number"))
-        out = out.join(broadcast_if_small(keys), "invoice_number", "left_semi")
+        out = out.join(keys, "invoice_number", "left_semi")
     if customers is not None:
         keys = customers.select(F.col(customers.columns[0]).alias("customer_id"))
-        out = out.join(broadcast_if_small(keys), "customer_id", "left_semi")
+        out = out.join(keys, "customer_id", "left_semi")
     return out.select(*invoices.columns)
 
 
@@ -221,5 +223,5 @@ def find_payments(payments: DataFrame, invoices: DataFrame | None = None,
         out = out.where(F.col("status") == F.lit(status))
     if invoices is not None:
         keys = invoices.select(F.col(invoices.columns[0]).alias("invoice_id"))
-        out = out.join(broadcast_if_small(keys), "invoice_id", "left_semi")
+        out = out.join(keys, "invoice_id", "left_semi")
     return out.select(*payments.columns)

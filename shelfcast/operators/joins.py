@@ -1,10 +1,8 @@
 """Enrichment joins: dimensions, store traffic, oil prices, holidays, top items.
 
-Every join here is a left equi-join that keeps each fact row.  A dimension is
-broadcast only after its row count is checked against a bound (a cheap
-``limit(bound + 1).count()``); above the bound the join stays a shuffle join,
-and adaptive execution may still convert it at run time or split skewed
-partitions of a hot store or item.
+Every join here is a left equi-join that keeps each fact row.  Which side is
+broadcast is left to Spark, which knows the sizes at run time and splits the
+skewed partitions of a hot store or item.
 """
 
 from __future__ import annotations
@@ -16,22 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.timeseries import series_window
 
-# Rows a side may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check stops reading as soon as the bound is passed.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]],
-                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join each ``(dimension, keys)`` in turn.
 
     A key listed k times in a dimension yields k rows; an unmatched or null
@@ -39,7 +22,7 @@ def join_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[st
     """
     out = fact
     for dim, keys in dims:
-        out = out.join(broadcast_if_small(dim, max_rows), on=list(keys), how="left")
+        out = out.join(dim, on=list(keys), how="left")
     return out
 
 
@@ -54,7 +37,7 @@ def forward_fill_prices(dates: DataFrame, prices: DataFrame, date_col: str = "da
     """
     known = prices.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)) \
         .select(date_col, value_col)
-    joined = dates.join(broadcast_if_small(known), on=date_col, how="left")
+    joined = dates.join(known, on=date_col, how="left")
     w = series_window([], date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(date_col, F.last(value_col, ignorenulls=True).over(w).alias(value_col))
 
@@ -74,7 +57,7 @@ def flag_holidays(dates: DataFrame, holidays: DataFrame, date_col: str = "date")
     """``is_holiday`` 1 on dates with a non-transferred holiday, else 0."""
     hol = (holidays.where(F.col("transferred") == F.lit(False))
            .select(date_col).distinct().withColumn("_h", F.lit(1)))
-    return (dates.join(broadcast_if_small(hol), on=date_col, how="left")
+    return (dates.join(hol, on=date_col, how="left")
             .withColumn("is_holiday", F.coalesce(F.col("_h"), F.lit(0)).cast("long"))
             .drop("_h"))
 
@@ -87,5 +70,5 @@ def keep_items(records: DataFrame, items: DataFrame, item_col: str = "item_nbr",
     lets the item list be broadcast without counting it first.
     """
     keys = items.select(item_col)
-    small = F.broadcast(keys) if bound is not None else broadcast_if_small(keys)
+    small = F.broadcast(keys) if bound is not None else keys
     return records.join(small, on=item_col, how="left_semi")

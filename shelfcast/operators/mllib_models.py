@@ -26,7 +26,9 @@ MLLIB_MAX_DEPTH = 30
 
 
 def _depth(value) -> int:
-    return MLLIB_MAX_DEPTH if value is None else min(int(value), MLLIB_MAX_DEPTH)
+    if value is None or int(value) > MLLIB_MAX_DEPTH:
+        raise ValueError(f"MLlib grows trees to a depth of {MLLIB_MAX_DEPTH} at most, not {value}")
+    return int(value)
 
 
 def forest_estimator(params: dict | None, features: str, label: str, seed: int):

@@ -2,7 +2,8 @@
 
 A window without ``partitionBy`` moves every row into one task.  Here the
 rows are range-partitioned on the order columns (Spark samples the
-boundaries), a window per range partition adds the running sums inside it,
+boundaries) and written to the checkpoint folder, so that all later steps see
+the same partitions; a window per range partition adds the running sums inside,
 and the partition totals (one row per partition, a bound set by the
 partition count) are prefix-summed into offsets that are broadcast back.
 """
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpoint
+
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], value_cols: Sequence[str] = (),
                    partitions: int | None = None) -> DataFrame:
@@ -25,8 +28,8 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], value_cols: Seq
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = (df.repartitionByRange(n_parts, *order_cols)
-               .withColumn("_pid", F.spark_partition_id().cast("long")))
+    ordered = checkpoint(df.repartitionByRange(n_parts, *order_cols)
+                         .withColumn("_pid", F.spark_partition_id().cast("long")))
     # Running sums inside each range partition: one window partition per
     # range, so no task holds more than its own range.
     within = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(

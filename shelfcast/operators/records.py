@@ -21,6 +21,16 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+def exact_sum(value_col: str) -> Column:
+    """Sum of a quantity, 0 when all are missing, the same in whatever order rows come.
+
+    Doubles are added as decimals of ten places: their own sum would differ
+    in its last bits from one file layout to another.
+    """
+    total = F.sum(F.col(value_col).try_cast("decimal(28,10)"))
+    return F.coalesce(total.cast("double"), F.lit(0.0))
+
+
 def sales_records(sales: DataFrame, columns: Sequence[str] | None = None,
                   id_col: str = "id", value_col: str = "unit_sales") -> DataFrame:
     """One row per record id, with NaN quantities as null.
@@ -50,11 +60,11 @@ def store_days(records: DataFrame, date_col: str = "date", store_col: str = "sto
     return (records.where(F.col(store_col).isNotNull())
             .groupBy(day_start(date_col).alias("datetime"),
                      F.col(store_col).cast("string").alias("location_id"))
-            .agg(F.coalesce(F.sum(value_col), F.lit(0.0)).cast("double").alias("quantity")))
+            .agg(exact_sum(value_col).alias("quantity")))
 
 
 def all_store_days(records: DataFrame, date_col: str = "date",
                    value_col: str = "unit_sales", out: str = "total_sales") -> DataFrame:
     """Per day over all records, null stores included: the summed quantity."""
     return (records.groupBy(day_start(date_col).alias("datetime"))
-            .agg(F.coalesce(F.sum(value_col), F.lit(0.0)).cast("double").alias(out)))
+            .agg(exact_sum(value_col).alias(out)))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import (
-    broadcast_if_small,
     collapse_holidays as collapse_holidays_op,
     flag_holidays as flag_holidays_op,
     forward_fill_prices,
@@ -70,7 +69,7 @@ def join_store_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     traffic = store_traffic_per_day(read_table(spark, tables_dir, "store_traffic"))
     records = _records(spark, tables_dir, ["id", "date", "store_nbr", "item_nbr",
                                            "unit_sales"])
-    out = records.join(broadcast_if_small(traffic), on=["date", "store_nbr"], how="left")
+    out = records.join(traffic, on=["date", "store_nbr"], how="left")
     return out.select("id", "date", "store_nbr", "item_nbr", "unit_sales", "transactions")
 
 

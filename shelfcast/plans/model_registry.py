@@ -11,7 +11,9 @@ and a failed champion is replaced by its challenger.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from shelfcast.operators import forecast as fc
 from shelfcast.operators import registry as reg
 from shelfcast.operators.ledger import LEDGER_COLUMNS, append_forecasts
 from shelfcast.operators.timeseries import latest_rows
-from shelfcast.plans.features import daily_features
+from shelfcast.plans.features import daily_features, store_features
 from shelfcast.plans.forecasting import (
     KEY,
     daily_split_rows,
@@ -45,6 +47,22 @@ def _save_registry(spark: SparkSession, registry: DataFrame) -> DataFrame:
                       table_path(spark, "model_registry"))
 
 
+def _standing_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the training runs over one input folder keep their registry."""
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return table_path(spark, f"standing_registry/{source}")
+
+
+def standing_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as the last training run left it; before the first, the input table."""
+    latest = read_latest(spark, _standing_root(spark, tables_dir))
+    return _registry(spark, tables_dir) if latest is None else latest
+
+
+def _save_standing(spark: SparkSession, tables_dir: str, registry: DataFrame) -> DataFrame:
+    return write_next(spark, registry.select(*reg.REGISTRY_COLUMNS), _standing_root(spark, tables_dir))
+
+
 def _run_token() -> tuple[str, dt.datetime]:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return uuid.uuid4().hex, now
@@ -116,14 +134,16 @@ def _champion_scores(spark: SparkSession, champions: DataFrame, test: DataFrame,
     return base.join(ok, key, "left")
 
 
-def train_and_promote(spark: SparkSession, split: DataFrame, registry: DataFrame, key: str,
+def train_and_promote(spark: SparkSession, tables_dir: str, split: DataFrame, key: str,
                       names: DataFrame, tuned: bool = True) -> DataFrame:
     """Label/split -> select -> tune -> refit -> register -> promote, for all series.
 
     ``names`` maps each series key to its model name.  Returns one row per
     series with the decision; the new registry snapshot, the artifacts and
-    the run log are written.
+    the run log are written.  Challengers meet the models that earlier runs
+    promoted.
     """
+    registry = standing_registry(spark, tables_dir)
     models, chosen, short = train_models(spark, split, key, tuned=tuned)
     models = materialize(models.join(names, key))
     write_parquet(short, table_path(spark, "series_too_short_for_folds"))
@@ -136,7 +156,7 @@ def train_and_promote(spark: SparkSession, split: DataFrame, registry: DataFrame
     champ_scores = _champion_scores(spark, champions, test, key)
     decisions = materialize(reg.promotion_decisions(
         models.select("name", "version", F.col("test_rmse").alias("rmse")), champ_scores))
-    _save_registry(spark, reg.apply_promotions(registry.unionByName(new), decisions))
+    _save_standing(spark, tables_dir, reg.apply_promotions(registry.unionByName(new), decisions))
     runs = models.join(decisions.select("name", "promote", "reason"), "name").select(
         "run_id", "name", "version", "family", "params",
         F.col("candidate").alias("chosen_candidate"),
@@ -160,8 +180,7 @@ def _store_names(split: DataFrame) -> DataFrame:
 def train_and_promote_store_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Select, tune, refit, register and promote a model for every store."""
     split = materialize(store_split_rows(spark, tables_dir))
-    return train_and_promote(spark, split, _registry(spark, tables_dir), KEY,
-                             _store_names(split))
+    return train_and_promote(spark, tables_dir, split, KEY, _store_names(split))
 
 
 def _daily_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,23 +195,27 @@ def _daily_names(spark: SparkSession) -> DataFrame:
 
 def train_and_promote_daily_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Select, tune, refit, register and promote the all-store daily model."""
-    return train_and_promote(spark, _daily_split(spark, tables_dir),
-                             _registry(spark, tables_dir), DAILY_KEY, _daily_names(spark))
+    return train_and_promote(spark, tables_dir, _daily_split(spark, tables_dir), DAILY_KEY,
+                             _daily_names(spark))
 
 
-def forecast_with_production(spark: SparkSession, split: DataFrame, registry: DataFrame,
-                             key: str, names: DataFrame, latest: DataFrame,
-                             tuned: bool) -> DataFrame:
-    """Train and promote, then forecast each series' newest row with its production model.
+def forecast_with_production(spark: SparkSession, tables_dir: str, key: str, names: DataFrame,
+                             latest: DataFrame, split: Callable[[], DataFrame]) -> DataFrame:
+    """Forecast each series' newest row with its standing production model.
 
-    Training first guarantees that the production version of every series
-    has a stored artifact.  The forecasts (dated one day after their feature
-    date) are appended to the forecast ledger; a replay adds nothing.
+    Models are trained and promoted first only if no production model of
+    these series is stored yet; ``split`` then gives the labelled rows.  The
+    forecasts (dated one day after their feature date) are appended to the
+    forecast ledger; a replay adds nothing.
     """
-    train_and_promote(spark, split, registry, key, names, tuned=tuned)
-    current = read_latest(spark, table_path(spark, "model_registry"))
-    production = reg.production_models(current).join(names, "name")
-    stored = champion_artifacts(spark, production)
+    def standing() -> tuple[DataFrame, DataFrame | None]:
+        production = reg.production_models(standing_registry(spark, tables_dir)).join(names, "name")
+        return production, champion_artifacts(spark, production)
+
+    production, stored = standing()
+    if stored is None or stored.isEmpty():
+        train_and_promote(spark, tables_dir, split(), key, names)
+        production, stored = standing()
     models = (stored.drop("version", key)
               .join(production.select("name", "run_id", "version", key), ["name", "run_id"]))
     scored = fc.score_rows(latest, models, key, ["datetime"], "datetime timestamp_ntz")
@@ -208,34 +231,33 @@ def forecast_with_production(spark: SparkSession, split: DataFrame, registry: Da
     return out
 
 
-def forecast_daily(spark: SparkSession, tables_dir: str, tuned: bool = True) -> DataFrame:
+def forecast_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tomorrow's all-store sales from the newest daily row with the production model."""
     latest = latest_rows(daily_features(spark, tables_dir), []).withColumn(
         DAILY_KEY, F.lit(DAILY_SERIES))
-    out = forecast_with_production(spark, _daily_split(spark, tables_dir),
-                                   _registry(spark, tables_dir), DAILY_KEY,
-                                   _daily_names(spark), latest, tuned)
+    out = forecast_with_production(spark, tables_dir, DAILY_KEY, _daily_names(spark), latest,
+                                   lambda: _daily_split(spark, tables_dir))
     return out.drop("location_id")
 
 
 def forecast_next_day_global(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tomorrow's all-store sales with the (freshly trained and promoted) production model."""
-    return forecast_daily(spark, tables_dir, tuned=True)
+    """Tomorrow's all-store sales with the standing production model."""
+    return forecast_daily(spark, tables_dir)
 
 
-def forecast_stores(spark: SparkSession, tables_dir: str, tuned: bool = False) -> DataFrame:
+def forecast_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tomorrow's sales of every store with its production model."""
-    split = materialize(store_split_rows(spark, tables_dir))
-    latest = latest_rows(split.drop("target", "split"), [KEY])
-    return forecast_with_production(spark, split, _registry(spark, tables_dir), KEY,
-                                    _store_names(split), latest, tuned)
+    latest = materialize(latest_rows(store_features(spark, tables_dir), [KEY]).withColumnRenamed(
+        "quantity", "total_sales"))
+    return forecast_with_production(spark, tables_dir, KEY, _store_names(latest), latest,
+                                    lambda: materialize(store_split_rows(spark, tables_dir)))
 
 
 # --- decisions on the screening models ----------------------------------------------------
 
 def _screened(spark: SparkSession, tables_dir: str):
     split = materialize(store_split_rows(spark, tables_dir))
-    registry = _registry(spark, tables_dir)
+    registry = standing_registry(spark, tables_dir)
     names = _store_names(split)
     models, chosen, _ = train_models(spark, split, KEY)
     models = materialize(models.join(names, KEY))
@@ -257,9 +279,10 @@ def promotion_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry after registering new challengers and applying the decisions."""
-    registry, new, _, _, decisions = _screened(spark, tables_dir)
-    return _save_registry(spark, reg.apply_promotions(registry.unionByName(new),
-                                                      materialize(decisions)))
+    registry, new, challengers, _, decisions = _screened(spark, tables_dir)
+    new, decisions = materialize(new), materialize(decisions)
+    save_artifacts(spark, challengers)
+    return _save_standing(spark, tables_dir, reg.apply_promotions(registry.unionByName(new), decisions))
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
