@@ -79,7 +79,7 @@ class Scanner:
             self.shingles.append(np.unique(own))
             for band, factor in enumerate(FACTORS):
                 self.by_size[len(own)][band][int((own * factor).min())].append(k)
-        self.lookups = {size: [np.array(sorted(band), np.uint64) for band in bands] for size, bands in self.by_size.items()}
+        self.keys = {size: np.array(sorted(set().union(*bands)), np.uint64) for size, bands in self.by_size.items()}
 
     def words(self, text: str) -> list[int]:
         """Hashes of a text's words, without case and punctuation."""
@@ -97,18 +97,16 @@ class Scanner:
         the template lies whole in one of them wherever it begins.
         """
         found = set()
-        least = [shingles * factor for factor in FACTORS]
-        for size, lookups in self.lookups.items():
+        least = shingles * FACTORS[:, None]
+        for size, keys in self.keys.items():
             step = max(1, size // 4)
-            blocks = np.arange(0, len(shingles), step)
             reach = -(-size // step) + (step > 1)
-            for band, (values, keys) in enumerate(zip(least, lookups)):
-                low = np.minimum.reduceat(values, blocks)
-                for block in np.flatnonzero(np.isin(low, keys)).tolist():
+            low = np.minimum.reduceat(least, np.arange(0, len(shingles), step), axis=1)
+            for band, block in np.argwhere(np.isin(low, keys)).tolist():
+                for template in self.by_size[size][band].get(int(low[band, block]), ()):
                     for first in range(max(0, block - reach + 1), block + 1):
-                        if low[first:first + reach].min() == low[block]:
-                            for template in self.by_size[size][band][int(low[block])]:
-                                found.add((template, first * step, min((first + reach) * step, len(shingles))))
+                        if low[band, first:first + reach].min() == low[band, block]:
+                            found.add((template, first * step, min((first + reach) * step, len(shingles))))
         return found
 
     def scan(self, words: list[int]) -> list[dict]:
