@@ -8,14 +8,16 @@ place in its own partition, then the totals of the partitions before.
 from __future__ import annotations
 
 from array import array
-from itertools import accumulate
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import slices, stored
-from shelfcast.llm.tokenizers import part_cache, read_definition
+from shelfcast.llm.tokenizers import PartCache, part_cache, read_definition
 from shelfcast.session import ship_package
 
 
@@ -23,6 +25,25 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def encode_batch(cache: PartCache, texts: pa.Array, end: bytes) -> pa.Array:
+    """The packed ids of every text, each followed by ``end``.
+
+    Every distinct word is looked up once; Arrow then strings the words' ids
+    together.
+    """
+    words = cache.words(texts.fill_null(""))
+    stops = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+    coded = words.flatten().dictionary_encode()
+    pieces = [*map(cache.split, coded.dictionary.to_numpy(zero_copy_only=False).tolist())]
+    known = cache.learn({*chain.from_iterable(pieces)})
+    ids = pa.array([*(known[own[0]] if len(own) == 1 else b"".join(map(known.__getitem__, own)) for own in pieces), end],
+                   pa.binary())
+    strung = ids.take(pa.array(np.insert(coded.indices.to_numpy(), stops, len(pieces))))
+    _, offsets, data = strung.buffers()
+    ends = np.frombuffer(offsets, np.int32)[np.append(0, stops + np.arange(1, len(stops) + 1))]
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Token ids of every document, the end id last, and where it stands in its partition.
 
@@ -36,13 +57,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     def run(batches):
         cache, total = part_cache(definition, _packed), 0
         for batch in slices(batches):
-            pieces = [cache.split(text or "") for text in batch.column("text").to_pylist()]
-            known = cache.learn(set().union(*pieces))
-            ids = [b"".join(map(known.__getitem__, own)) + end for own in pieces]
-            sums = [*accumulate((len(own) // 4 for own in ids), initial=total)]
-            total = sums.pop()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sums, pa.int64())], ["doc_id", "ids", "before"])
+            ids = encode_batch(cache, batch.column("text"), end)
+            sums = total + np.cumsum(pc.binary_length(ids).to_numpy() // 4, dtype=np.int64)
+            before, total = np.append(total, sums[:-1]), int(sums[-1])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(before)], ["doc_id", "ids", "before"])
 
     encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, before long")
     return encoded.withColumn("part", F.spark_partition_id())

@@ -13,6 +13,8 @@ import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -34,6 +36,12 @@ NOT_LATIN = re.compile("[^\0-\u017f\u2010-\u2027]")
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)}.difference(PRINTABLE)))}
 
+
+def byte_characters(piece: str) -> str:
+    """The piece as a byte-level vocabulary writes it."""
+    return piece if piece.isascii() and piece.isalpha() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
+
 #: Distinct parts that one Python worker remembers before it starts anew.
 REMEMBERED = 600_000
 
@@ -51,6 +59,12 @@ class PartCache:
         self.values = {text: value([index]) for text, index in special.items()}
         self.fixed = dict(self.values)
 
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut at white space where the tokenizer drops it, else into its parts; ``split`` takes each further."""
+        if self.lowers:
+            return pc.ascii_split_whitespace(texts)
+        return pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
     def split(self, text: str) -> list[str]:
         """The text's parts in order; special tokens stand alone."""
         if "<|" not in text:
@@ -61,13 +75,15 @@ class PartCache:
 
     def ids(self, part: str) -> list[int]:
         """The tokenizer's ids of one part."""
+        if self.lowers and (word := part.lower()).isalpha() and not NOT_LATIN.search(word):
+            return [token.id for token in self.merge(byte_characters(word))]
         if UNSETTLED.search(part):
             return self.tokenizer.encode(part, add_special_tokens=False).ids
         if self.lowers:
             # Python alone lowers a last sigma differently.
             part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
         return [token.id for piece in self.pattern.findall(part)
-                for token in self.merge(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+                for token in self.merge(byte_characters(piece))]
 
     def learn(self, parts: set[str]) -> dict[str, object]:
         """Values of all parts given, computed for those not seen before."""
