@@ -2,9 +2,9 @@
 
 Each model is fitted inside one Spark task on one series (a few hundred to a
 few thousand daily rows), so the learner works on NumPy arrays.  Trees are
-grown level by level on binned features: one ``bincount`` per level builds
-the gradient and weight histograms of every open node of every tree at once,
-and the best split of each node is read off cumulative sums.
+grown level by level on features numbered by their distinct values: one sort
+per level brings together what every open node of every tree has of each
+value, and the best split of each node is read off cumulative sums.
 
 * Random forest: bootstrap samples, every feature considered at each split,
   leaves hold the mean target; unlimited depth by default.
@@ -19,8 +19,6 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_BINS = 64
-
 RANDOM_FOREST = "random_forest"
 BOOSTED_TREES = "boosted_trees"
 
@@ -69,17 +67,11 @@ def resolve_params(family: str, params: dict | None) -> dict:
 
 # --- binning -----------------------------------------------------------------
 
-def make_cuts(X: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
-    """Per feature, split thresholds: midpoints of distinct values, or quantiles."""
+def make_cuts(X: np.ndarray) -> list[np.ndarray]:
+    """Per feature, split thresholds: the midpoints of all neighbouring distinct values."""
     cuts = []
     for j in range(X.shape[1]):
         values = np.unique(X[:, j][np.isfinite(X[:, j])])
-        if len(values) <= 1:
-            cuts.append(np.empty(0))
-            continue
-        if len(values) > max_bins:
-            qs = np.quantile(values, np.linspace(0, 1, max_bins + 1)[1:-1])
-            values = np.unique(np.concatenate([qs, values[[0, -1]]]))
         cuts.append((values[:-1] + values[1:]) / 2.0)
     return cuts
 
@@ -106,28 +98,7 @@ def _leaf(G, H, lam, alpha):
         return np.where(H + lam > 0, g / (H + lam), 0.0)
 
 
-def _best_dense(keys, g, h, Gn, Hn, K, f, B, n_cuts, allowed, min_child, lam, alpha):
-    """Best split per open node from dense (node, feature, bin) histograms."""
-    size = K * f * B
-    GL = np.bincount(keys, g, minlength=size).reshape(K, f, B).cumsum(axis=2)
-    HL = np.bincount(keys, h, minlength=size).reshape(K, f, B).cumsum(axis=2)
-    GR = Gn[:, None, None] - GL
-    HR = Hn[:, None, None] - HL
-    gain = (_score(GL, HL, lam, alpha) + _score(GR, HR, lam, alpha)
-            - _score(Gn, Hn, lam, alpha)[:, None, None])
-    ok = ((HL >= min_child) & (HR >= min_child) & (HR > 0)
-          & (np.arange(B)[None, None, :] < n_cuts[None, :, None]) & allowed[:, :, None])
-    flat = np.where(ok, gain, -np.inf).reshape(K, -1)
-    best = flat.argmax(axis=1)
-    k = np.arange(K)
-    bgain = flat[k, best]
-    found = np.isfinite(bgain)
-    k, best, bgain = k[found], best[found], bgain[found]
-    bf, bb = best // B, best % B
-    return (k, bf, bb, bgain, GL[k, bf, bb], HL[k, bf, bb], GR[k, bf, bb], HR[k, bf, bb])
-
-
-def _best_sparse(keys, g, h, Gn, Hn, f, B, n_cuts, min_child, lam, alpha):
+def _best_splits(keys, g, h, Gn, Hn, f, B, n_cuts, min_child, lam, alpha):
     """Best split per open node from the (node, feature, bin) keys that occur."""
     order = np.argsort(keys)
     ks = keys[order]
@@ -190,7 +161,6 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
     ag, ah = G[at, ar], H[at, ar]
     ak = at.copy()                       # frontier index of each open pair
     frontier = np.arange(T)
-    frontier_tree = np.arange(T)
     all_features = bool(feature_mask.all())
     depth = 0
     while frontier.size and at.size and (max_depth is None or depth < max_depth):
@@ -207,12 +177,8 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         if not all_features:
             allowed = feature_mask[at].ravel()
             keys, gg, hh = keys[allowed], gg[allowed], hh[allowed]
-        if K * f * B <= max(4 * keys.size, 1 << 14):
-            found = _best_dense(keys, gg, hh, Gn, Hn, K, f, B, n_cuts,
-                                feature_mask[frontier_tree], min_child, lam, alpha)
-        else:
-            found = _best_sparse(keys, gg, hh, Gn, Hn, f, B, n_cuts, min_child, lam, alpha)
-        split_k, bf, bbin, bgain, GLb, HLb, GRb, HRb = found
+        split_k, bf, bbin, bgain, GLb, HLb, GRb, HRb = _best_splits(
+            keys, gg, hh, Gn, Hn, f, B, n_cuts, min_child, lam, alpha)
         keep_split = 0.5 * bgain - gamma > 1e-12
         split_k, bf, bbin, bgain = split_k[keep_split], bf[keep_split], bbin[keep_split], \
             bgain[keep_split]
@@ -246,7 +212,6 @@ def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
         go_left = Xb[ar, bf[sj]] <= bbin[sj]
         ak = np.where(go_left, sj, S + sj)
         frontier = np.concatenate((l_ids, r_ids))
-        frontier_tree = np.concatenate((frontier_tree[split_k], frontier_tree[split_k]))
         depth += 1
     return {"feature": feature[:size], "threshold": threshold[:size], "left": left[:size],
             "right": right[:size], "value": value[:size], "n_trees": T}, importance

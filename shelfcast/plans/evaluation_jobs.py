@@ -109,15 +109,15 @@ def gain_and_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promotion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later records scored with their item's promotion rate in the history period.
 
-    Only records with a known promotion flag count; items with no history get
-    no score and are left out.
+    Only records with a known promotion flag count; those of items with no
+    history have no score.
     """
     r = _records(spark, tables_dir).where(F.col("onpromotion").isNotNull())
     history = r.where(F.col("date") < F.lit(HOLDOUT_START))
     rates = history.groupBy("item_nbr").agg(
         F.avg(F.col("onpromotion").cast("double")).alias("probability"))
     later = r.where(F.col("date") >= F.lit(HOLDOUT_START))
-    return later.join(rates, "item_nbr").select(
+    return later.join(rates, "item_nbr", "left").select(
         "id", "store_nbr", "item_nbr", "probability",
         F.col("onpromotion").cast("int").alias("label"))
 

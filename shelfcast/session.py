@@ -99,18 +99,6 @@ def state_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/_state/{name}"
 
 
-def local_path(uri: str) -> str | None:
-    """Local file-system path of a ``file:`` URI or bare path, else None."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 _SHIPPED: set[str] = set()
 
 

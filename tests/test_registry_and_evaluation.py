@@ -110,6 +110,28 @@ def test_regression_report_vector(spark):
     assert ev.regression_report(same, ["g"]).collect()[0].r2_score == 1.0
 
 
+def test_regression_report_weighs_rows(spark):
+    rows = [("g", 1.0, 2.0, 3.0), ("g", 4.0, 4.0, 1.0), (None, 5.0, 5.0, 2.0)]
+    df = spark.createDataFrame(rows, "g string, target double, prediction double, w double")
+    r = {x.g: x for x in ev.regression_report(df, ["g"], weight="w").collect()}
+    g = r["g"]
+    assert (g.example_count, g.mean_absolute_error, g.max_error) == (2, 0.75, 1.0)
+    assert (g.sum_on_target, g.mean_on_target) == (7.0, 3.5)
+    assert math.isclose(g.r2_score, 1 - 3 / (3 * 0.75 ** 2 + 2.25 ** 2))
+    assert r[None].r2_score == 1.0
+
+
+def test_calibration_counts_unscored_rows_and_takes_several_classes(spark):
+    df = spark.createDataFrame([(1, 1.0), (0, 0.95), (0, 0.05), (1, None)], "label int, p double")
+    got = [(r.bin, r["count"], r.positive_rate) for r in ev.calibration_bins(df, "label", "p").collect()]
+    assert got == [(None, 1, 1.0), (0, 1, 0.0), (9, 2, 0.5)]
+    three = spark.createDataFrame([("a", 0.8, 0.1, 0.1), ("b", 0.85, 0.1, 0.05)],
+                                  "label string, a double, b double, c double")
+    rows = ev.class_calibration_bins(three, "label", {k: k for k in "abc"}, bins=5).collect()
+    assert [(r["class"], r.bin, r["count"], r.positive_rate) for r in rows] == [
+        ("a", 4, 2, 0.5), ("b", 0, 2, 0.5), ("c", 0, 2, 0.0)]
+
+
 def test_score_summary_vector(spark):
     df = spark.createDataFrame([("m", "0.7"), ("m", "0.5"), ("m", "0.6"), ("m", "text"),
                                 ("b", "yes"), ("b", "no")], "metric string, value string")

@@ -167,3 +167,12 @@ def test_store_models_are_isolated(spark):
     assert {k: v for k, v in first.items() if k[0] == "a"} == \
         {k: v for k, v in second.items() if k[0] == "a"}
     assert first[("b", "random_forest")] != second[("b", "random_forest")]
+
+
+@pytest.mark.parametrize("family", [trees.RANDOM_FOREST, trees.BOOSTED_TREES])
+def test_trees_separate_neighbours_among_many_values(family):
+    X = np.arange(500.0)[:, None]
+    for step in (101, 250, 333):
+        model = trees.fit(family, X, np.where(X[:, 0] < step, 0.0, 100.0), None, 3)
+        below, above = trees.predict(model, X[step - 1:step + 1])
+        assert below < 50 < above
