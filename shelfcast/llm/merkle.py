@@ -124,7 +124,7 @@ def comparison(spark: SparkSession, one: Column, other: Column) -> Column:
 
     @F.arrow_udf("struct<likeness:double,changed:array<int>>")
     def compared(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found = [compare_trees(a, b) for a, b in zip(ones.to_pylist(), others.to_pylist())]
+        found = [compare_trees(a.as_py(), b.as_py()) for a, b in zip(ones, others)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.float64()),
                                            pa.array([x[1] for x in found], pa.list_(pa.int32()))], ["likeness", "changed"])
 
