@@ -106,7 +106,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     no document is a target, its model expects all words alike.
     """
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left").select(
+    # Labels grow with the documents, so they are merged and never broadcast.
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("good", F.lit(False)).alias("is_target"))
     models = fit_models(marked)
 
