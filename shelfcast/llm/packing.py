@@ -20,6 +20,9 @@ from shelfcast.llm.batches import slices, stored
 from shelfcast.llm.tokenizers import PartCache, part_cache, read_definition
 from shelfcast.session import ship_package
 
+#: Text whose words are laid out at once, in bytes.
+BATCH_BYTES = 4_000_000
+
 
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
@@ -56,7 +59,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def run(batches):
         cache, total = part_cache(definition, _packed), 0
-        for batch in slices(batches):
+        for batch in slices(batches, BATCH_BYTES):
             ids = encode_batch(cache, batch.column("text"), end)
             sums = total + np.cumsum(pc.binary_length(ids).to_numpy() // 4, dtype=np.int64)
             before, total = np.append(total, sums[:-1]), int(sums[-1])
