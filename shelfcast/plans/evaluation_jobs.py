@@ -44,6 +44,25 @@ def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.regression_report(_naive_test(spark, tables_dir), [KEY])
 
 
+def traffic_weighted_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly metrics of the naive forecast, each store's day weighted by its receipts.
+
+    Days without receipts are counted in ``skipped_rows`` and weigh nothing.
+    """
+    receipts = read_table(spark, tables_dir, "store_traffic").groupBy(
+        F.col("store_nbr").cast("string").alias(KEY), F.col("date").alias("_day")).agg(
+        F.max("transactions").alias("_receipts"))
+    rows = (_naive_test(spark, tables_dir).withColumn("_day", F.to_date("datetime"))
+            .join(receipts, [KEY, "_day"], "left")
+            .withColumn("month_year", F.date_format("_day", "yyyy-MM")))
+    rows = materialize(rows.select("month_year", "target", "prediction", "_receipts"))
+    weighs = F.coalesce(F.col("_receipts") > 0, F.lit(False))
+    months = rows.groupBy("month_year").agg(F.count_if(weighs).alias("example_count"),
+                                            F.count_if(~weighs).alias("skipped_rows"))
+    report = ev.regression_report(rows.where(weighs), ["month_year"], weight="_receipts")
+    return months.join(report.drop("example_count"), "month_year", "left")
+
+
 def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary across stores of the naive forecast's RMSE and MAE."""
     # The per-store errors are tiny; checkpointing them keeps the percentile
@@ -167,20 +186,32 @@ def item_reference_descriptions(lines: DataFrame) -> DataFrame:
         .alias("reference"))
 
 
+def _overlap_summary(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
+    scored = ev.text_overlap_scores(pairs, prediction, target)
+    long = scored.select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")
+    return ev.score_summary(materialize(long), "metric", "value",
+                            metrics_bound=len(ev.TEXT_SCORES))
+
+
 def text_overlap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How consistently till lines describe their item, as summarised text-overlap scores.
+    """How close machine-written item texts come to those written by hand.
+
+    Every pair is scored (ROUGE-1, -2, -L, -Lsum, BLEU) and the scores are
+    summarised per metric.  A missing text counts as empty.
+    """
+    return _overlap_summary(read_table(spark, tables_dir, "item_texts"), "generated", "reference")
+
+
+def till_description_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How consistently till lines describe their item.
 
     Every line with a description is scored against its item's most frequent
-    description (ROUGE-1, -2, -L, -Lsum, BLEU); the scores are summarised per
-    metric.
+    description, as ``text_overlap_scores`` does.
     """
     lines = read_table(spark, tables_dir, "retail_lines").where(
         F.col("Description").isNotNull())
-    pairs = lines.join(item_reference_descriptions(lines), "StockCode")
-    scored = ev.text_overlap_scores(pairs, "Description", "reference")
-    long = scored.select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")
-    return ev.score_summary(materialize(long), "metric", "value",
-                            metrics_bound=len(ev.TEXT_SCORES))
+    return _overlap_summary(lines.join(item_reference_descriptions(lines), "StockCode"),
+                            "Description", "reference")
 
 
 # --- the same results in DuckDB SQL ------------------------------------------
