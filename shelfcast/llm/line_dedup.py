@@ -1,9 +1,10 @@
-"""Remove runs of lines that other documents already have.
+"""Remove passages that other documents already have.
 
-A document is cut into chunks of lines where a rolling hash over neighbouring
-line hashes says so.  Boundaries depend on the lines around them alone, so a
-passage is cut alike wherever it stands, and lines added before it shift
-nothing.  Everything runs as Spark SQL expressions.
+A passage is a run of sentences with fifty words or more, or a run of two
+lines or more.  Every shortest such run of a text, from each sentence onwards
+and up to each sentence, is looked up among those of all texts.  Together they
+cover any longer passage to its ends, wherever it stands.  Everything runs as
+Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One line pair in so many ends a chunk, hence the mean number of lines in one.
-CHUNK_LINES = 4
+from shelfcast.llm.batches import stored
+
+#: Words from which on a run of sentences is a passage, however few lines it has.
+PASSAGE_WORDS = 50
+#: A line without a letter or digit belongs to the line before it.
+LINE_BREAK = r"\n(?=[^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
+SENTENCE_BREAK = r"(?<=[.!?]\s{1,4})(?=\S)|(?<=[。！？])(?=\S)"
+#: Chinese and Japanese characters count as words.
+WORD_BREAK = r"\s+|(?<=[぀-ヿ㐀-鿿])"
+#: Sums of words and their number share one integer.
+_ONE = 1 << 32
 
 
 def _let(value: Column, use) -> Column:
@@ -20,66 +30,97 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def chunks_of(text: Column, chunk_lines: int = CHUNK_LINES) -> Column:
-    """A text's chunks in order: array of ``content`` and ``many`` (has two lines with a word)."""
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        pairs = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("long")), hashes),
-                           lambda own, before: F.pmod(F.xxhash64(before, own), F.lit(chunk_lines)) == 0)
-        last = F.size(lines)
-        ends = _let(pairs, lambda ends_here: F.filter(
-            F.sequence(F.lit(1), last), lambda k: (k == last) | F.element_at(ends_here, k)))
-        return _let(ends, lambda own: F.zip_with(
-            F.concat(F.array(F.lit(0)), F.slice(own, 1, F.size(own) - 1)), own,
-            lambda start, end: _let(F.slice(lines, start + 1, end - start), lambda part: F.struct(
-                F.array_join(part, "\n").alias("content"),
-                (F.size(F.filter(part, lambda line: line.rlike(r"\S"))) > 1).alias("many")))))
+def sentences_of(text: Column) -> Column:
+    """A text's sentences in order: array of ``content``, ``line`` and ``in_line``.
 
-    return _let(F.split(text, "\n", -1), cut)
+    ``in_line`` is the number of sentences in the line at its first one, 0 at
+    the others.
+    """
+    def sentences(line: Column, number: Column) -> Column:
+        return _let(F.split(line, SENTENCE_BREAK), lambda own: F.transform(own, lambda content, k: F.struct(
+            content.alias("content"), number.alias("line"), F.when(k == 0, F.size(own)).otherwise(0).alias("in_line"))))
 
+    return F.flatten(F.transform(F.split(text, LINE_BREAK), sentences))
 
-def _chunks(docs: DataFrame, *columns: Column) -> DataFrame:
-    """One row per chunk of two lines or more, with its ``place`` in the document."""
-    return docs.select("id", *columns, F.posexplode(chunks_of(F.col("text"))).alias("place", "chunk")).filter("chunk.many")
 
+def _shortest_ends(contents: Column) -> Column:
+    """For each sentence the last one of the shortest passage from there on; one past the text if there is none."""
+    def end(words: Column, start: Column, reach: int) -> Column:
+        summed = F.aggregate(F.slice(words, start, reach), F.lit(0).cast("long"), lambda found, own: F.when(
+            found % _ONE >= PASSAGE_WORDS, found).otherwise(found + own + _ONE))
+        return _let(summed, lambda found: F.when(
+            found % _ONE >= PASSAGE_WORDS, (start + F.floor(found / _ONE) - 1).cast("int")))
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks that occur more than once: ``digest`` and ``first_id``, the smallest id that has it.
+    # Few passages have more than eight sentences, none more than one a word.
+    sizes = F.transform(contents, lambda content: F.when(content == "", 0).otherwise(F.size(F.split(content, WORD_BREAK))))
+    return _let(sizes, lambda words: F.transform(words, lambda _, k: F.coalesce(
+        end(words, k + 1, 8), end(words, k + 1, PASSAGE_WORDS + 1), F.size(words) + 1)))
 
-    Rows are grouped by the chunk's own bytes.  Should two different chunks
-    share a digest, neither is returned, so equal digests mean equal text.
-    """
-    by_content = _chunks(docs).groupBy(F.col("chunk.content").alias("content")).agg(
-        F.count("*").alias("times"), F.min("id").alias("first_id"))
-    by_digest = by_content.groupBy(F.xxhash64("content").alias("digest")).agg(
-        F.count("*").alias("contents"), F.max("times").alias("times"), F.min("first_id").alias("first_id"))
-    return by_digest.filter("contents = 1 and times > 1").select("digest", "first_id")
+
+def passages_of(text: Column) -> Column:
+    """A text's shortest passages: array of ``digest``, ``first`` and ``last`` sentence, counted from 1."""
+    def passages(sentences: Column, contents: Column, ends: Column) -> Column:
+        def spans(end: Column, k: Column) -> Column:
+            past = F.size(ends) + 1
+            after = F.coalesce(F.get(ends, k + 1), past)
+            by_words = F.when(end < past, F.sequence(end, F.greatest(end, after - 1))).otherwise(F.array().cast("array<int>"))
+            own = sentences[k]["in_line"]
+            following = F.get(sentences, k + own)["in_line"]
+            two_lines = F.when((own > 0) & following.isNotNull() & (contents[k] != ""), F.array(k + own + following))
+            lasts = F.array_union(by_words, F.coalesce(two_lines, F.array().cast("array<int>")))
+            return F.transform(lasts, lambda last: F.struct(
+                F.substring(F.unhex(F.sha2(F.array_join(F.slice(contents, k + 1, last - k), " "), 256)), 1, 16).alias("digest"),
+                (k + 1).alias("first"), last.alias("last")))
+
+        return F.flatten(F.transform(ends, spans))
+
+    def measured(sentences: Column) -> Column:
+        trimmed = F.transform(sentences, lambda one: F.btrim(one["content"], F.lit(" \t\r\n")))
+        return _let(trimmed, lambda contents: _let(
+            _shortest_ends(contents), lambda ends: passages(sentences, contents, ends)))
+
+    return _let(sentences_of(text), measured)
+
+
+def without_sentences(text: Column, spans: Column) -> Column:
+    """The text without the sentences in ``spans`` (array of ``first`` and ``last``); lines left empty go as well."""
+    def rest(sentences: Column) -> Column:
+        gone = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
+        places = F.array_except(F.sequence(F.lit(1), F.size(sentences)), gone)
+        return _let(F.transform(places, lambda place: sentences[place - 1]), lambda kept: F.array_join(F.transform(
+            kept, lambda one, k: F.when((k > 0) & (F.get(kept, k - 1)["line"] != one["line"]), F.concat(
+                F.lit("\n"), one["content"])).otherwise(one["content"])), ""))
+
+    return _let(sentences_of(text), rest)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Drop every chunk of two or more lines that has stood earlier in the collection.
-
-    The first document (by ``doc_id``) that has a chunk keeps it, once; all
-    others lose it.  Only ``text`` changes, and ``n_chars`` where the input
-    has it; all rows and columns stay, in documents without repeats to the
-    byte.  A document of repeats alone becomes an empty text.  Single lines
-    and blank lines are left alone, null texts stay null.  Rows with the same
-    id count as one document; those without an id come after all others.
+    """Drop every passage that has stood earlier in the collection.
+
+    The first document (by ``doc_id``) that has a passage keeps it, once; all
+    others lose it.  White space between sentences makes no difference.  Only
+    ``text`` changes, and ``n_chars`` where the input has it; all rows and
+    columns stay, in documents without repeats to the byte.  A document of
+    repeats alone becomes an empty text.  Single lines of fewer than fifty
+    words are left alone, null texts stay null.  Rows with the same id and
+    text count as one document; those without an id come after all others.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text",
                        F.xxhash64("text").alias("version"))
-    found = _chunks(rows, F.col("version")).select(
-        "id", "version", "place", F.xxhash64("chunk.content").alias("digest"))
-    before = found.groupBy("id", "version", "digest").agg(F.min("place").alias("keeps"), F.collect_set("place").alias("places"))
-    drops = before.join(repeated_chunks(rows), "digest").select("id", "version", F.when(
-        F.col("id").eqNullSafe(F.col("first_id")), F.array_except("places", F.array("keeps"))).otherwise(
-        F.col("places")).alias("places")).filter(F.size("places") > 0)
+    passages = stored(rows.select("id", "version", F.explode(passages_of(F.col("text"))).alias("passage")).select(
+        "id", "version", "passage.*"))
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version", "first", "last")
+    repeated = passages.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("kept")).filter("times > 1")
+    # A passage may overlap its own repeat, of which only the rest goes then.
+    here = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("version") == F.col("kept.version"))
+    first = F.when(here, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    drops = passages.join(repeated, "digest").select("id", "version", first.alias("first"), "last").filter("first <= last")
     drops = drops.groupBy(F.col("id").alias("drop_id"), F.col("version").alias("drop_version")).agg(
-        F.flatten(F.collect_list("places")).alias("places"))
+        F.collect_set(F.struct("first", "last")).alias("spans"))
     joined = rows.join(drops, F.col("id").eqNullSafe(F.col("drop_id")) & (F.col("version") == F.col("drop_version")), "left")
-    kept = F.array_join(F.transform(F.filter(
-        chunks_of(F.col("text")), lambda _, k: ~F.array_contains("places", k)), lambda chunk: chunk["content"]), "\n")
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(kept)
-    changed = {"text": text, "n_chars": F.when(F.col("places").isNull(), F.col("row.n_chars")).otherwise(
-        F.length(kept))} if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*[changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_sentences(F.col("text"), F.col("spans")))
+    changed = joined.withColumn("left_text", text)
+    columns = {"text": F.col("left_text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("left_text"))
+    return changed.select(*[columns.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])

@@ -101,7 +101,10 @@ def test_odd_rows_of_near_duplicates(spark):
 
 def test_repeated_runs_of_lines_go_and_all_else_stays(spark):
     rng = random.Random(8)
-    line = lambda: " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) for _ in range(9))
+
+    def line():
+        return " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) for _ in range(9))
+
     shared = [line() for _ in range(60)]
     rows = {k: [line() for _ in range(rng.randint(1, 9))] for k in range(1, 30)}
     for k in (4, 9, 15):
@@ -118,7 +121,7 @@ def test_repeated_runs_of_lines_go_and_all_else_stays(spark):
     for k in (9, 15):
         lines = found[k].split("\n")
         assert [own for own in lines if own not in shared] == [own for own in rows[k] if own not in shared]
-        assert len([own for own in lines if own in shared]) < 20
+        assert not [own for own in lines if own in shared]
     assert found[45] is None
     assert all(row.n_chars == len(row.text) for row in result.filter("doc_id < 45").collect())
 
@@ -127,6 +130,38 @@ def texts_copy(lines):
     return "\n".join(lines)
 
 
+@pytest.mark.parametrize("inside_line", [False, True])
+def test_short_repeated_passages_go_to_their_ends(spark, inside_line):
+    rng = random.Random(4)
+
+    def sentence(words):
+        return " ".join(str(rng.randrange(10**6)) for _ in range(words)) + "."
+
+    rows, expected = [], {}
+    for k in range(60):
+        n_lines, per_line = k % 5 + 1, 1 + k % 3
+        words = -(-rng.randint(50, 100) // (n_lines * per_line))
+        passage = "\n".join(" ".join(sentence(words) for _ in range(per_line)) for _ in range(n_lines))
+        gap = " " if inside_line else "\n"
+        for doc_id in (k, 100 + k):
+            before, after = sentence(20), sentence(20)
+            rows.append((doc_id, before + gap + passage + gap + after))
+            expected[doc_id] = rows[-1][1] if doc_id == k else before + gap + ("\n" if inside_line and n_lines > 1 else "") + after
+    # Fewer than fifty words in one line are no passage.
+    rows += [(300, "few words. " + sentence(5)), (301, "few words. " + sentence(5))]
+    expected |= dict(rows[-2:])
+    found = {row.doc_id: row.text for row in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == expected
+
+
+def test_a_passage_repeated_within_a_text_stays_once(spark):
+    passage = " ".join(f"word{k}" for k in range(60)) + "."
+    rows = [(1, "\n".join([passage, "between", passage])), (2, f"start\n{passage}"), (3, "".join(map(chr, range(0x4E00, 0x4E40))) + "。尾"),
+            (4, "頭。" + "".join(map(chr, range(0x4E00, 0x4E40))) + "。")]
+    found = {row.doc_id: row.text for row in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: f"{passage}\nbetween", 2: "start", 3: rows[2][1], 4: "頭。"}
+
+
 def test_fingerprints_tell_equality_likeness_and_place(spark):
     one = "First paragraph. It has two sentences.\nSecond one.\n" + "".join(f"Line {k} stands here.\n" for k in range(40))
     other = one.replace("Line 20 stands", "Line 20 stood")
