@@ -10,7 +10,7 @@ from shelfcast.llm.chat_format import END, START, format_conversations, loss_tex
 from shelfcast.llm.licenses import TEMPLATES, scan_licenses
 from shelfcast.llm.lm_selection import score_documents
 from shelfcast.llm.ngram_model import CLASSES, TrigramModel, mean_losses, trigram_keys
-from shelfcast.llm.quality import judge_documents, keep_good_documents, repeated_words
+from shelfcast.llm.quality import count_trigrams, judge_documents, keep_good_documents, repeated_words
 
 SCHEMA = "doc_id long, text string, lang string"
 SYLLABLES = ["an", "ter", "so", "mi", "le", "ra", "ton", "ve", "ki", "du"]
@@ -56,6 +56,14 @@ def test_quality_rules(spark):
     assert keep_good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_of_all_kinds_count_and_missing_ones_fail(spark):
+    nothing = spark.createDataFrame([(1, None, "en"), (2, "", "fr"), (3, None, None)], SCHEMA)
+    assert [(row.kept, row.log_perplexity) for row in judge_documents(nothing).collect()] == [(False, 0.0)] * 3
+    assert keep_good_documents(nothing).count() == 0
+    capitals = spark.createDataFrame([(1, "ABC", "en"), (2, "abc", "en")], SCHEMA)
+    assert count_trigrams(capitals).agg(F.sum("n")).first()[0] == 8
+
+
 def test_every_license_is_found_wherever_it_stands(spark):
     rng = random.Random(9)
     rows = []
