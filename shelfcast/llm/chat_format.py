@@ -32,10 +32,14 @@ def write_turn(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted text: array of ``role`` and ``text``, unescaped."""
+    """The turns of a formatted text: array of ``role`` and ``text``, unescaped.
+
+    A turn ends at its first ``<|im_end|>``.
+    """
     def turn(piece: Column) -> Column:
-        role = F.substring_index(piece, "\n", 1)
-        text = F.substring(piece, F.length(role) + 2, F.length(piece) - F.length(role) - len(END) - 2)
+        own = F.substring_index(piece, END, 1)
+        role = F.substring_index(own, "\n", 1)
+        text = F.substring(own, F.length(role) + 2, F.length(own))
         return F.struct(unescape(F.replace(role, F.lit(ROLE_BREAK), F.lit("\n"))).alias("role"), unescape(text).alias("text"))
 
     pieces = F.split(formatted, r"<\|im_start\|>", -1)

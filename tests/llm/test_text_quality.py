@@ -102,4 +102,5 @@ def test_conversations_read_back_as_they_were(spark):
         assert [tuple(turn) for turn in row.turns] == own
         assert row.learned == [text for role, text in own if role == "assistant"]
         assert len(re.findall(r"<\|im_start\|>", row.formatted)) == len(own)
+        assert len(re.findall(r"<\|im_end\|>", row.formatted)) == len(own)
     assert format_conversations(turns.limit(0)).count() == 0
