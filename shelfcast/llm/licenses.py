@@ -1,14 +1,15 @@
 """Find license notices in documents, wherever they stand.
 
-Texts are read in overlapping windows of word shingles, each as long as a
-template.  MinHash bands of a window retrieve the templates it may hold; the
-shingles themselves then decide.
+An index of all templates' word shingles tells where a text has any of them.
+A template is found where a stretch little longer than itself holds most of
+its shingles.  Related licenses share much of their wording, so of several
+templates found in one place the one with the most shingles there counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +37,47 @@ copyright notice and this permission notice shall be included in all copies or s
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
 any later version."""),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+any later version."""),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version."""),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version."""),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions"""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+to this work."""),
+    ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND"""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE
+COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND"""),
     ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met"""),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -46,11 +88,6 @@ provided that the following conditions are met"""),
 WORD = re.compile(r"[^\W_]+")
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Bands of one hash each.  A window with a template's 0.8 has a similarity of 0.5 at least,
-#: so all sixteen bands miss it once in 65,000 times.
-BANDS = 16
-FACTORS = np.array([xxhash.xxh64_intdigest(b"band", k) | 1 for k in range(BANDS)], np.uint64)
-
 
 def shingle_hashes(words: list[int]) -> np.ndarray:
     """Hashes of all runs of five words, given the words' own hashes."""
@@ -66,20 +103,20 @@ def shingle_hashes(words: list[int]) -> np.ndarray:
 
 
 class Scanner:
-    """The templates' bands by window size, and their shingles."""
+    """The templates' shingles, and an index of them all."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.hashes: dict[str, int] = {}
         self.names, self.shingles = [name for name, _ in templates], []
-        self.by_size: dict[int, list[dict[int, list[int]]]] = defaultdict(lambda: [defaultdict(list) for _ in range(BANDS)])
+        self.holders: dict[int, list[int]] = defaultdict(list)
         for k, (name, text) in enumerate(templates):
-            own = shingle_hashes(self.words(text))
+            own = np.unique(shingle_hashes(self.words(text)))
             if not len(own):
                 raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
-            self.shingles.append(np.unique(own))
-            for band, factor in enumerate(FACTORS):
-                self.by_size[len(own)][band][int((own * factor).min())].append(k)
-        self.keys = {size: np.array(sorted(set().union(*bands)), np.uint64) for size, bands in self.by_size.items()}
+            self.shingles.append(own)
+            for shingle in own.tolist():
+                self.holders[shingle].append(k)
+        self.known = np.array(sorted(self.holders), np.uint64)
 
     def words(self, text: str) -> list[int]:
         """Hashes of a text's words, without case and punctuation."""
@@ -90,36 +127,45 @@ class Scanner:
             self.hashes[word] = xxhash.xxh64_intdigest(word)
         return [*map(self.hashes.__getitem__, words)]
 
-    def candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
-        """Template, first and last shingle of every window that shares a band with the template.
-
-        Windows start every quarter of a template and are that much longer, so
-        the template lies whole in one of them wherever it begins.
-        """
-        found = set()
-        least = shingles * FACTORS[:, None]
-        for size, keys in self.keys.items():
-            step = max(1, size // 4)
-            reach = -(-size // step) + (step > 1)
-            low = np.minimum.reduceat(least, np.arange(0, len(shingles), step), axis=1)
-            for band, block in np.argwhere(np.isin(low, keys)).tolist():
-                for template in self.by_size[size][band].get(int(low[band, block]), ()):
-                    for first in range(max(0, block - reach + 1), block + 1):
-                        if low[band, first:first + reach].min() == low[band, block]:
-                            found.add((template, first * step, min((first + reach) * step, len(shingles))))
-        return found
+    def best_stretch(self, template: int, places: list[int], shingles: list[int]) -> tuple[int, list[int]]:
+        """Most shingles of a template in one stretch a quarter longer than it, and their places."""
+        size = len(self.shingles[template])
+        reach, best, held, start = size + size // 4 + 1, (0, (0, 0)), Counter(), 0
+        for end, place in enumerate(places):
+            held[shingles[end]] += 1
+            while places[start] <= place - reach:
+                held[shingles[start]] -= 1
+                if not held[shingles[start]]:
+                    del held[shingles[start]]
+                start += 1
+            if len(held) > best[0]:
+                best = len(held), (start, end + 1)
+        return best[0], places[slice(*best[1])]
 
     def scan(self, words: list[int]) -> list[dict]:
-        """The best window of every template that the text contains."""
+        """The best place of every template that the text contains."""
         shingles = shingle_hashes(words)
-        best: dict[int, dict] = {}
-        if len(shingles):
-            for template, first, last in sorted(self.candidates(shingles)):
-                held = np.isin(self.shingles[template], shingles[first:last]).mean()
-                if held >= CONTAINMENT and held > best.get(template, {"containment": 0})["containment"]:
-                    best[template] = {"license": self.names[template], "first_word": first,
-                                      "n_words": last - first + SHINGLE_WORDS - 1, "containment": float(held)}
-        return [best[template] for template in sorted(best)]
+        near = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        hits: dict[int, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+        for place in np.flatnonzero(self.known[near] == shingles).tolist():
+            shingle = int(shingles[place])
+            for template in self.holders[shingle]:
+                hits[template][0].append(place)
+                hits[template][1].append(shingle)
+        found = []
+        for template, (places, own) in hits.items():
+            size = len(self.shingles[template])
+            if len(places) >= CONTAINMENT * size:
+                held, stretch = self.best_stretch(template, places, own)
+                if held >= CONTAINMENT * size:
+                    found.append((held, held / size, -template, stretch))
+        taken, notices = set(), []
+        for _, share, template, stretch in sorted(found, reverse=True):
+            if 2 * len(taken.intersection(stretch)) < len(stretch):
+                taken.update(stretch)
+                notices.append({"license": self.names[-template], "first_word": stretch[0],
+                                "n_words": stretch[-1] - stretch[0] + SHINGLE_WORDS, "containment": share})
+        return sorted(notices, key=lambda notice: notice["first_word"])
 
 
 @lru_cache(2)
@@ -134,7 +180,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     more; every task holds them all.  Takes ``doc_id`` and ``text``; other
     columns are ignored.  Returns one row per input row: ``doc_id``,
     ``licenses`` (distinct names, sorted) and ``notices``: ``license``,
-    ``first_word`` and ``n_words`` of the window that holds it, and
+    ``first_word`` and ``n_words`` of the stretch that holds it, and
     ``containment``, the share of the notice's shingles found there (0.8 at
     least).  Null, empty and short texts have none.
     """

@@ -75,6 +75,14 @@ def test_every_license_is_found_wherever_it_stands(spark):
         assert (name in found[doc_id].licenses) if name else found[doc_id].licenses == []
 
 
+def test_related_licenses_get_their_own_name_alone(spark):
+    rows = [(k, f"before it {text} and after it") for k, (_, text) in enumerate(TEMPLATES)]
+    rows.append((-1, "Released under the MIT License. Licensed under the Apache License, Version 2.0."))
+    found = {row.doc_id: row.licenses for row in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(TEMPLATES)} | {-1: ["Apache-2.0", "MIT"]}
+    assert {"GPL-2.0", "AGPL-3.0", "BSD-2-Clause", "MPL-2.0", "ISC", "CC0-1.0", "Unlicense"} <= {name for name, _ in TEMPLATES}
+
+
 def test_selection_prefers_unseen_texts_like_the_good_ones(spark):
     rng = random.Random(12)
     good, other = ([prose(rng, 1)[:-1] for _ in range(120)] for _ in range(2))
