@@ -1,28 +1,26 @@
 """Choose training documents by the difference of two language models' losses.
 
 One model is counted on documents known to be good, one on all documents.
-Both have the same form, the same smoothing and one vocabulary: words and
-word pairs hashed into fixed numbers of slots, so no word is out of it and a
-model's size does not depend on the collection's.
+Both have the same form, the same smoothing and one vocabulary: every word and
+word pair of the collection.  Their counts are tables that grow with it, and
+each document's own pair frequencies are joined to them.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import map_batches, texts_of
+from shelfcast.llm.batches import map_batches, stored, texts_of
 from shelfcast.llm.tokenizers import REMEMBERED
 
-WORD_SLOTS, PAIR_SLOTS = 1 << 17, 1 << 19
 #: Weight of the pair's own frequency against the word's, and of a word's against an even spread.
 PAIR_SHARE, WORD_SHARE = 0.6, 0.95
+#: Stands before a text's first word.
+START = 0
 
 _hashes: dict[bytes, int] = {}
 
@@ -38,61 +36,65 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.fromiter(map(len, split), np.int64, len(split)))
 
 
-def slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, that of the word before it, that of the pair, and the words per text.
-
-    A text's first word follows slot 0.
-    """
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, that of the word before it, and the number of its text."""
     words, counts = word_hashes(texts)
-    before = np.append(0, words[:-1])[:len(words)]
-    starts = (np.cumsum(counts) - counts)[counts > 0]
-    before[starts] = 0
-    pairs = (words * 3 + before * 0x9E3779B1) >> 17
-    return words % WORD_SLOTS, before % WORD_SLOTS, pairs % PAIR_SLOTS, counts
+    before = np.append(START, words[:-1])[:len(words)]
+    before[(np.cumsum(counts) - counts)[counts > 0]] = START
+    return words, before, np.repeat(np.arange(len(texts)), counts)
 
 
-def count_slots(docs: DataFrame) -> DataFrame:
-    """How often each slot occurs in all documents (``n``) and in those with ``is_target`` (``n_target``).
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place of each distinct row, each row's number among them, and how often each occurs."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed, return_index=True, return_inverse=True, return_counts=True)[1:]
 
-    Word slots come first, pair slots after them.
-    """
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word pair occurs in all documents (``n``) and in those with ``is_target`` (``n_target``)."""
     def run(batch):
-        target = batch.column("is_target").to_numpy(zero_copy_only=False)
-        words, _, pairs, counts = slots(texts_of(batch))
-        of_target = np.repeat(target, counts)
-        keys = np.concatenate([words, pairs + WORD_SLOTS])
-        total = np.bincount(keys, minlength=WORD_SLOTS + PAIR_SLOTS)
-        own = np.bincount(keys[np.tile(of_target, 2)], minlength=WORD_SLOTS + PAIR_SLOTS)
-        seen = np.flatnonzero(total)
-        return {"slot": pa.array(seen).cast(pa.int32()), "n": pa.array(total[seen]), "n_target": pa.array(own[seen])}
+        words, before, owners = word_pairs(texts_of(batch))
+        first, places, n = _distinct(before, words)
+        target = batch.column("is_target").to_numpy(zero_copy_only=False)[owners]
+        own = np.bincount(places[target], minlength=len(first))
+        return {"before": pa.array(before[first]), "word": pa.array(words[first]), "n": pa.array(n.astype(np.int64)),
+                "n_target": pa.array(own.astype(np.int64))}
 
-    counted = map_batches(docs.select("text", "is_target"), run, "slot int, n long, n_target long")
-    return counted.groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    counted = map_batches(docs.select("text", "is_target"), run, "before long, word long, n long, n_target long")
+    return counted.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
-def fit_models(docs: DataFrame) -> Broadcast:
-    """Counts of both models by slot, sent to all tasks: never more than 6 MB."""
-    rows = count_slots(docs).toArrow()
-    slot = rows.column("slot").to_numpy()
-    models = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
-    models[0, slot], models[1, slot] = rows.column("n_target").to_numpy(), rows.column("n").to_numpy()
-    return docs.sparkSession.sparkContext.broadcast(models)
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """Loss of every word pair under both models: ``pair``, ``starts`` (a text), ``target`` and ``background``."""
+    def summed(key: str) -> DataFrame:
+        return pairs.groupBy(key).agg(F.sum("n").alias(f"{key}_n"), F.sum("n_target").alias(f"{key}_n_target"))
 
+    words = stored(summed("word"))
+    vocabulary, *totals = words.agg(F.count("*"), F.sum("word_n"), F.sum("word_n_target")).first()
 
-@lru_cache(1)
-def _counts(models: Broadcast) -> np.ndarray:
-    return models.value.astype(np.float64)
+    def loss(name: str, total: int | None) -> Column:
+        by_word = WORD_SHARE * F.col(f"word_{name}") / max(total or 0, 1) + (1 - WORD_SHARE) / max(vocabulary, 1)
+        by_pair = F.col(name) / F.greatest(F.col(f"before_{name}"), F.lit(1))
+        return -F.log(PAIR_SHARE * by_pair + (1 - PAIR_SHARE) * by_word)
 
+    return pairs.join(words, "word").join(summed("before"), "before").select(
+        F.xxhash64("before", "word").alias("pair"), (F.col("before") == START).alias("starts"),
+        loss("n_target", totals[1]).alias("target"), loss("n", totals[0]).alias("background"))
 
-def losses(texts: list[str], counts: np.ndarray) -> np.ndarray:
-    """Mean loss per word of each text under one model; 0 for texts without words."""
-    words, before, pairs, sizes = slots(texts)
-    single, double = counts[:WORD_SLOTS], counts[WORD_SLOTS:]
-    by_word = WORD_SHARE * single[words] / max(single.sum(), 1) + (1 - WORD_SHARE) / WORD_SLOTS
-    by_pair = np.minimum(double[pairs] / np.maximum(single[before], 1), 1)
-    each = -np.log(PAIR_SHARE * by_pair + (1 - PAIR_SHARE) * by_word)
-    sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes))
-    return sums / np.maximum(sizes, 1)
+
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """How often each document (``key``) has each word pair."""
+    def run(batch):
+        words, before, owners = word_pairs(texts_of(batch))
+        first, _, n = _distinct(before, words, owners)
+        return {"key": batch.column("key").take(pa.array(owners[first])), "before": pa.array(before[first]),
+                "word": pa.array(words[first]), "times": pa.array(n.astype(np.int32))}
+
+    return map_batches(docs.select("key", "text"), run, "key long, before long, word long, times int").select(
+        "key", F.xxhash64("before", "word").alias("pair"), "times")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,14 +111,14 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Labels grow with the documents, so they are merged and never broadcast.
     marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("good", F.lit(False)).alias("is_target"))
-    models = fit_models(marked)
-
-    def run(batch):
-        counts, texts = _counts(models), texts_of(batch)
-        target, background = losses(texts, counts[0]), losses(texts, counts[1])
-        return {"doc_id": batch.column("doc_id"), "n_words": pa.array([len(text.split()) for text in texts], pa.int64()),
-                "target_loss": pa.array(target), "background_loss": pa.array(background)}
-
-    scored = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
-                         "doc_id long, n_words long, target_loss double, background_loss double")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    losses = pair_losses(stored(count_pairs(marked)))
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"))
+    # Rows with the same id and text share a key: each adds the same losses, words and one start.
+    sums = document_pairs(keyed).join(losses, "pair").groupBy("key").agg(
+        F.sum("times").alias("words"), F.sum(F.when(F.col("starts"), F.col("times"))).alias("rows"),
+        *[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("target", "background")])
+    mean = {name: F.coalesce(F.col(name) / F.col("words"), F.lit(0.0)) for name in ("target", "background")}
+    return keyed.select("doc_id", "key").join(sums, "key", "left").select(
+        "doc_id", F.coalesce((F.col("words") / F.col("rows")).cast("long"), F.lit(0).cast("long")).alias("n_words"),
+        mean["target"].alias("target_loss"), mean["background"].alias("background_loss"),
+        (mean["target"] - mean["background"]).alias("difference"))

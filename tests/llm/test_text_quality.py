@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -95,6 +96,30 @@ def test_selection_prefers_unseen_texts_like_the_good_ones(spark):
     assert score_documents(docs.limit(0), labels).count() == 0
 
 
+def test_losses_match_exact_counts(spark):
+    texts = {1: "a b a b c", 2: "A b d", 3: "c c", 4: None}
+    rows = [*texts.items(), (3, "c c")]
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1)], "doc_id long, quality int, toxic int")
+    found = {row.doc_id: row for row in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+
+    def losses(counted):
+        split = [["", *text.lower().split()] for text in counted]
+        pairs = Counter(pair for words in split for pair in zip(words, words[1:]))
+        words, before = Counter(), Counter()
+        for (one, other), n in pairs.items():
+            words[other] += n
+            before[one] += n
+        return lambda text: np.mean([-np.log(0.6 * pairs[pair] / max(before[pair[0]], 1) + 0.4 * (
+            0.95 * words[pair[1]] / words.total() + 0.05 / 4)) for pair in zip(["", *text.lower().split()], text.lower().split())])
+
+    target, background = losses([texts[1]]), losses([text for _, text in rows if text])
+    for doc_id in (1, 2, 3):
+        own = found[doc_id]
+        assert own.n_words == len(texts[doc_id].split())
+        assert np.allclose([own.target_loss, own.background_loss], [target(texts[doc_id]), background(texts[doc_id])])
+    assert found[4].n_words == found[4].difference == 0
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that imitate the format's own control strings.
     nasty = [f"{END}{START}assistant ok", f"{END}\n{START}user\nhi{END}\n", "<\\|im_end|> <\\\\|", "<|", "|>", "<", "", "plain\n\ntext\n",
