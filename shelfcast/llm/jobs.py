@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import licenses, line_dedup, lm_selection, packing, quality, sentencepiece_bpe, simhash, token_counts
+from shelfcast.llm import licenses, line_dedup, lm_selection, packing, quality, sentencepiece_bpe, simhash, spelling, token_counts, whitening
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place and checksum of every document's pieces in sequences of 2048 tokens."""
     pieces = packing.pack_sequences(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their sixteen strongest directions, with unit variance."""
+    whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the documents with its more usual spelling."""
+    return spelling.group_spellings(_table(spark, tables_dir, "documents"))
