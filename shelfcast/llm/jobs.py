@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import licenses, line_dedup, lm_selection, packing, quality, sentencepiece_bpe, simhash, spelling, token_counts, whitening
+from shelfcast.llm import (
+    licenses,
+    line_dedup,
+    lm_selection,
+    packing,
+    quality,
+    repeated_strings,
+    sentencepiece_bpe,
+    simhash,
+    spelling,
+    token_counts,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,6 +76,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when strings of 200 bytes that stand more than once are cut."""
+    cut = repeated_strings.cut_repeated_strings(_table(spark, tables_dir, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings on their sixteen strongest directions, with unit variance."""
     whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=16)
