@@ -110,9 +110,9 @@ def repeats_at_anchors(groups: list[int], texts: list[bytes], ahead: list[int],
         if len(rows) < 2:
             break
         # Common prefix of neighbours in an interval: the least on the way from one to the next.
-        span = np.diff(rows)
-        level = np.frexp(span)[1] - 1
-        common = np.minimum(shared[level, rows[:-1] + 1], shared[level, rows[1:] + 1 - (1 << level)])
+        first, last = np.minimum(rows[1:], rows[:-1]), np.maximum(rows[1:], rows[:-1])
+        level = np.frexp(last - first)[1] - 1
+        common = np.minimum(shared[level, first + 1], shared[level, last + 1 - (1 << level)])
         common = np.where(interval[1:] == interval[:-1], common, 0)
         best = np.maximum(np.append(0, common), np.append(common, 0))
         marks[rows, step] = (best + step >= length) & (near[rows] <= step)
