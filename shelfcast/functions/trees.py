@@ -2,9 +2,8 @@
 
 Each model is fitted inside one Spark task on one series (a few hundred to a
 few thousand daily rows), so the learner works on NumPy arrays.  Trees are
-grown level by level on features numbered by their distinct values: one sort
-per level brings together what every open node of every tree has of each
-value, and the best split of each node is read off cumulative sums.
+grown level by level, many at once, on features numbered by their distinct
+values; the best split of each node is read off cumulative sums.
 
 * Random forest: bootstrap samples, every feature considered at each split,
   leaves hold the mean target; unlimited depth by default.
@@ -86,202 +85,233 @@ def bin_features(X: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
 
 # --- growing -------------------------------------------------------------------
 
+class Binned:
+    """A feature matrix by distinct values, with its rows in the order of every feature."""
+
+    def __init__(self, X: np.ndarray):
+        cuts = make_cuts(X)
+        self.bins = bin_features(X, cuts).astype(np.int32)
+        self.thresholds = np.zeros((X.shape[1], max(map(len, cuts), default=0) + 1))
+        for own, table in zip(cuts, self.thresholds):
+            table[:len(own)] = own
+        self.rows = np.argsort(self.bins, axis=0, kind="stable").T.ravel()
+        self.features = np.repeat(np.arange(X.shape[1], dtype=np.int16), len(X))
+
+
 def _score(G, H, lam, alpha):
-    g = np.sign(G) * np.maximum(np.abs(G) - alpha, 0.0) if alpha else G
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(H + lam > 0, g * g / (H + lam), 0.0)
+    kept = np.maximum(np.abs(G) - alpha, 0.0)
+    return kept * kept / np.maximum(H + lam, 1e-300)
 
 
 def _leaf(G, H, lam, alpha):
-    g = np.sign(G) * np.maximum(np.abs(G) - alpha, 0.0) if alpha else G
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(H + lam > 0, g / (H + lam), 0.0)
-
-
-def _best_splits(keys, g, h, Gn, Hn, f, B, n_cuts, min_child, lam, alpha):
-    """Best split per open node from the (node, feature, bin) keys that occur."""
-    order = np.argsort(keys)
-    ks = keys[order]
-    heads = np.concatenate(([0], np.flatnonzero(np.diff(ks)) + 1))
-    uk = ks[heads]
-    gs = np.add.reduceat(g[order], heads)
-    hs = np.add.reduceat(h[order], heads)
-    seg = uk // B                        # node-feature segment of each key
-    nk, jf, bb = seg // f, seg % f, uk % B
-    starts = np.concatenate(([0], np.flatnonzero(np.diff(seg)) + 1))
-    owner = np.repeat(np.arange(starts.size), np.diff(np.append(starts, uk.size)))
-    cg, ch = np.cumsum(gs), np.cumsum(hs)
-    GL = cg - (cg - gs)[starts][owner]
-    HL = ch - (ch - hs)[starts][owner]
-    GR, HR = Gn[nk] - GL, Hn[nk] - HL
-    gain = (_score(GL, HL, lam, alpha) + _score(GR, HR, lam, alpha)
-            - _score(Gn[nk], Hn[nk], lam, alpha))
-    ok = (HL >= min_child) & (HR >= min_child) & (HR > 0) & (bb < n_cuts[jf])
-    gain = np.where(ok, gain, -np.inf)
-    node_starts = np.concatenate(([0], np.flatnonzero(np.diff(nk)) + 1))
-    node_owner = np.repeat(np.arange(node_starts.size), np.diff(np.append(node_starts, uk.size)))
-    best_val = np.maximum.reduceat(gain, node_starts)
-    cand = np.flatnonzero((gain == best_val[node_owner]) & np.isfinite(gain))
-    _, first = np.unique(nk[cand], return_index=True)
-    best = cand[first]
-    return (nk[best], jf[best], bb[best], gain[best], GL[best], HL[best], GR[best], HR[best])
-
-
-def grow(Xb: np.ndarray, cuts: list[np.ndarray], G: np.ndarray, H: np.ndarray,
-         feature_mask: np.ndarray, max_depth: int | None, min_split: float,
-         min_child: float, lam: float, alpha: float, gamma: float):
+    return np.sign(G) * np.maximum(np.abs(G) - alpha, 0.0) / np.maximum(H + lam, 1e-300)
+
+
+def _changes(*columns) -> np.ndarray:
+    """True where any column differs from the entry before, and at the first entry."""
+    differs = columns[0][1:] != columns[0][:-1]
+    for column in columns[1:]:
+        differs |= column[1:] != column[:-1]
+    return np.append(True, differs)
+
+
+def grow(data: Binned, G: np.ndarray, H: np.ndarray, feature_mask: np.ndarray, max_depth=np.inf,
+         min_split=0.0, min_child=1.0, lam=0.0, alpha=0.0, gamma=0.0):
     """Grow ``T`` trees at once, level by level.
 
     ``G`` and ``H`` (T, n) hold per-row target sums and weights of each tree
     (for a forest: bootstrap count times target, and bootstrap count; for
-    boosting: negative gradient and hessian).  Only (tree, row) pairs with
-    weight that still sit in an open node are carried from level to level,
-    and each level aggregates only the (node, feature, bin) keys that occur,
-    so memory stays proportional to the rows however many nodes are open.
-    Returns flat node arrays with tree ``t`` rooted at node ``t``, and the
-    total split gain per feature.
+    boosting: negative gradient and hessian).  Every limit is one number or one
+    per tree.  The entries (a row's value of one feature, in one tree) lie
+    sorted by node, feature and value; a stable sort by the child node keeps
+    that order from level to level, so values are sorted only once.  Sums in
+    ``G`` are exact if its values are multiples of one step, and a tree is then
+    the same whatever trees grow beside it.  Returns flat node arrays with tree
+    ``t`` rooted at node ``t``, and the split gain per tree and feature.
     """
-    T, n = G.shape
-    f = Xb.shape[1]
-    n_cuts = np.array([len(c) for c in cuts], dtype=np.int64)
-    B = int(n_cuts.max()) + 1 if f else 1
-    cut_table = np.zeros((f, B))
-    for j, c in enumerate(cuts):
-        cut_table[j, :len(c)] = c
-    cap = max(4 * T, 64)
-    feature = np.full(cap, -1)
-    threshold = np.zeros(cap)
-    left = np.full(cap, -1)
-    right = np.full(cap, -1)
-    value = np.zeros(cap)
-    value[:T] = _leaf(G.sum(axis=1), H.sum(axis=1), lam, alpha)
-    size = T
-    importance = np.zeros(f)
-    at, ar = np.nonzero(H > 0)
-    ag, ah = G[at, ar], H[at, ar]
-    ak = at.copy()                       # frontier index of each open pair
-    frontier = np.arange(T)
-    all_features = bool(feature_mask.all())
-    depth = 0
-    while frontier.size and at.size and (max_depth is None or depth < max_depth):
-        K = frontier.size
-        Gn = np.bincount(ak, ag, minlength=K)
-        Hn = np.bincount(ak, ah, minlength=K)
-        keep = ((Hn >= min_split) & (Hn >= 2 * min_child))[ak]
-        if not keep.any():
+    T = len(G)
+    max_depth, min_split, min_child, lam, alpha, gamma = (
+        np.broadcast_to(np.asarray(limit, float), T) for limit in (max_depth, min_split, min_child, lam, alpha, gamma))
+    gains = np.zeros((T, data.bins.shape[1]))
+    tree, entry = np.nonzero((H > 0)[:, data.rows] & feature_mask[:, data.features])
+    n, node, feature = H.shape[1], tree.astype(np.int32), data.features[entry]
+    value, pair = data.bins[data.rows[entry], feature], tree * n + data.rows[entry]
+    home, rows = np.repeat(np.arange(T), n), np.tile(np.arange(n), T)  # the node of each tree's rows
+    owner, Gn, Hn = np.arange(T), G.sum(axis=1), H.sum(axis=1)
+    levels, size, depth = [], 0, 0
+    while True:
+        K = len(owner)
+        level = {"feature": np.full(K, -1), "threshold": np.zeros(K), "left": np.full(K, -1), "right": np.full(K, -1),
+                 "value": _leaf(Gn, Hn, lam[owner], alpha[owner]), "weight": Hn}
+        levels.append(level)
+        ready = (Hn >= min_split[owner]) & (Hn >= 2 * min_child[owner]) & (depth < max_depth[owner])
+        if not ready.all():
+            keep = np.flatnonzero(ready[node])
+            feature, node, value, pair = (one[keep] for one in (feature, node, value, pair))
+        if not len(node):
+            break
+        # A split may follow the last entry of each value, if more values come after it.
+        fresh = _changes(node, feature)
+        at = np.flatnonzero(~fresh[1:] & (value[1:] != value[:-1]))
+        if not len(at):
             break
-        at, ar, ag, ah, ak = at[keep], ar[keep], ag[keep], ah[keep], ak[keep]
-        keys = ((ak[:, None] * f + np.arange(f)[None, :]) * B + Xb[ar]).ravel()
-        gg = np.repeat(ag, f)
-        hh = np.repeat(ah, f)
-        if not all_features:
-            allowed = feature_mask[at].ravel()
-            keys, gg, hh = keys[allowed], gg[allowed], hh[allowed]
-        split_k, bf, bbin, bgain, GLb, HLb, GRb, HRb = _best_splits(
-            keys, gg, hh, Gn, Hn, f, B, n_cuts, min_child, lam, alpha)
-        keep_split = 0.5 * bgain - gamma > 1e-12
-        split_k, bf, bbin, bgain = split_k[keep_split], bf[keep_split], bbin[keep_split], \
-            bgain[keep_split]
-        GLb, HLb, GRb, HRb = GLb[keep_split], HLb[keep_split], GRb[keep_split], HRb[keep_split]
-        if split_k.size == 0:
+        begins, part = np.flatnonzero(fresh), (np.cumsum(fresh) - 1)[at]
+        g, h, own = G.ravel()[pair], H.ravel()[pair], node[at]
+        cg, ch = np.cumsum(g), np.cumsum(h)
+        GL = cg[at] - (cg[begins] - g[begins])[part]
+        HL = ch[at] - (ch[begins] - h[begins])[part]
+        GR, HR, of = Gn[own] - GL, Hn[own] - HL, owner[own]
+        before = _score(Gn, Hn, lam[owner], alpha[owner])
+        gain = _score(GL, HL, lam[of], alpha[of]) + _score(GR, HR, lam[of], alpha[of]) - before[own]
+        gain[(HL < min_child[of]) | (HR < min_child[of])] = -np.inf
+        heads = np.flatnonzero(_changes(own))
+        best = np.repeat(np.maximum.reduceat(gain, heads), np.diff(np.append(heads, len(own))))
+        first = np.flatnonzero(gain == best)
+        first = first[_changes(own[first])]
+        first = first[0.5 * gain[first] - gamma[of[first]] > 1e-12 * (1 + before[own[first]])]
+        if not len(first):
             break
-        S = split_k.size
-        parents = frontier[split_k]
-        if size + 2 * S > cap:
-            cap = max(2 * cap, size + 2 * S)
-            feature = np.concatenate((feature, np.full(cap - feature.size, -1)))
-            threshold = np.concatenate((threshold, np.zeros(cap - threshold.size)))
-            left = np.concatenate((left, np.full(cap - left.size, -1)))
-            right = np.concatenate((right, np.full(cap - right.size, -1)))
-            value = np.concatenate((value, np.zeros(cap - value.size)))
-        l_ids = size + np.arange(S)
-        r_ids = size + S + np.arange(S)
-        size += 2 * S
-        feature[parents] = bf
-        threshold[parents] = cut_table[bf, bbin]
-        left[parents] = l_ids
-        right[parents] = r_ids
-        value[l_ids] = _leaf(GLb, HLb, lam, alpha)
-        value[r_ids] = _leaf(GRb, HRb, lam, alpha)
-        np.add.at(importance, bf, bgain)
-        which = np.full(K, -1)
-        which[split_k] = np.arange(S)
-        sj = which[ak]
-        move = sj >= 0
-        at, ar, ag, ah, sj = at[move], ar[move], ag[move], ah[move], sj[move]
-        go_left = Xb[ar, bf[sj]] <= bbin[sj]
-        ak = np.where(go_left, sj, S + sj)
-        frontier = np.concatenate((l_ids, r_ids))
-        depth += 1
-    return {"feature": feature[:size], "threshold": threshold[:size], "left": left[:size],
-            "right": right[:size], "value": value[:size], "n_trees": T}, importance
+        S, parents = len(first), own[first]
+        by, below = feature[at[first]], value[at[first]]
+        level["feature"][parents], level["threshold"][parents] = by, data.thresholds[by, below]
+        level["left"][parents] = size + K + np.arange(S)
+        level["right"][parents] = size + K + S + np.arange(S)
+        np.add.at(gains, (of[first], by), gain[first])
+        split = np.full(K + 1, -1)
+        split[parents] = np.arange(S)
+        home = split[home]
+        home = np.where(home < 0, -1, np.where(data.bins[rows, by[home]] <= below[home], home, S + home))
+        child = home[pair]
+        keep = np.flatnonzero(child >= 0)
+        child = child[keep].astype(np.uint16 if 2 * S < 1 << 16 else np.int32)
+        order = np.argsort(child, kind="stable")
+        node, order = child[order], keep[order]
+        feature, value, pair = feature[order], value[order], pair[order]
+        owner = np.tile(owner[parents], 2)
+        Gn, Hn = np.append(GL[first], GR[first]), np.append(HL[first], HR[first])
+        size, depth = size + K, depth + 1
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]} | {"n_trees": T}, gains
+
+
+def _below(trees: dict, node: np.ndarray, X: np.ndarray) -> np.ndarray:
+    """The node one level further down for every tree and row; leaves stay."""
+    by = trees["feature"][node]
+    x = X[np.arange(len(X)), np.maximum(by, 0)]
+    return np.where(by < 0, node, np.where(x <= trees["threshold"][node], trees["left"][node], trees["right"][node]))
 
 
 def predict_trees(trees: dict, X: np.ndarray) -> np.ndarray:
     """Leaf values (T, m) of every tree for the rows of ``X``."""
-    T = int(trees["n_trees"])
-    feature, threshold = np.asarray(trees["feature"]), np.asarray(trees["threshold"])
-    left, right = np.asarray(trees["left"]), np.asarray(trees["right"])
-    value = np.asarray(trees["value"])
-    m = X.shape[0]
-    node = np.repeat(np.arange(T)[:, None], m, axis=1)
-    rows = np.broadcast_to(np.arange(m)[None, :], (T, m))
-    while True:
-        internal = feature[node] >= 0
-        if not internal.any():
-            break
-        x = X[rows, np.maximum(feature[node], 0)]
-        nxt = np.where(x <= threshold[node], left[node], right[node])
-        node = np.where(internal, nxt, node)
-    return value[node]
+    node = np.repeat(np.arange(int(trees["n_trees"]))[:, None], len(X), axis=1)
+    while (trees["feature"][node] >= 0).any():
+        node = _below(trees, node, X)
+    return trees["value"][node]
 
 
 # --- families --------------------------------------------------------------------
 
+#: Trees of a forest that grow at once; more no longer fit into a processor's cache.
+TREES_AT_ONCE = 16
+
+
+def _step(values: np.ndarray) -> float:
+    """A power of two some 30 bits below the largest value: sums of its multiples are exact."""
+    return 2.0 ** (np.ceil(np.log2(max(np.abs(values).max(initial=0.0), 1e-200))) - 30)
+
+
+def _depth(params: dict) -> float:
+    depth = params.get("max_depth")
+    return np.inf if depth is None or np.isnan(depth) else float(int(depth))
+
+
+def _forest(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: float, min_split: float, seed: int):
+    """Bootstrapped trees in parts of a few, and the split gain per feature."""
+    rng, n, data = np.random.default_rng(seed), len(y), Binned(X)
+    y = np.round(y / _step(y)) * _step(y)
+    parts, gains = [], np.zeros(X.shape[1])
+    for start in range(0, n_trees, TREES_AT_ONCE):
+        counts = np.array([np.bincount(rng.integers(0, n, n), minlength=n)
+                           for _ in range(start, min(start + TREES_AT_ONCE, n_trees))], float)
+        part, own = grow(data, counts * y, counts, np.ones((len(counts), X.shape[1]), bool), max_depth, min_split)
+        parts.append(part)
+        gains += own.sum(axis=0)
+    return parts, gains
+
+
+def _boost(X: np.ndarray, y: np.ndarray, trials: list[dict], seed: int, more: np.ndarray):
+    """Boost one model per trial, all in lock step: each round grows the next tree of every trial that has one left.
+
+    Returns the parts (one per round), the split gain per feature and every
+    trial's predictions for the rows ``more``.
+    """
+    n, f, data = len(y), X.shape[1], Binned(X)
+    limits = {name: np.array([float(p[name]) for p in trials]) for name in (
+        "n_estimators", "learning_rate", "subsample", "min_child_weight", "reg_lambda", "reg_alpha", "gamma")}
+    depths = np.array([_depth(p) for p in trials])
+    columns = [max(1, int(round(float(p["colsample_bytree"]) * f))) for p in trials]
+    rngs = [np.random.default_rng(seed) for _ in trials]
+    base = float(y.mean()) if n else 0.0
+    step, both = _step(y - base), np.concatenate([X, more])
+    predicted = np.full((len(trials), len(both)), base)
+    parts, gains = [], np.zeros(f)
+    for number in range(int(limits["n_estimators"].max())):
+        on = np.flatnonzero(limits["n_estimators"] > number)
+        rows, mask = np.empty((len(on), n)), np.zeros((len(on), f), bool)
+        for k, trial in enumerate(on):
+            rows[k] = rngs[trial].random(n) < limits["subsample"][trial]
+            mask[k, rngs[trial].choice(f, columns[trial], replace=False)] = True
+        G = np.round((y - predicted[on, :n]) / step) * step * rows
+        part, own = grow(data, G, rows, mask, depths[on], 0.0, *(limits[name][on] for name in (
+            "min_child_weight", "reg_lambda", "reg_alpha", "gamma")))
+        predicted[on] += limits["learning_rate"][on, None] * predict_trees(part, both)
+        gains += own.sum(axis=0)
+        if len(trials) == 1:
+            parts.append(part)
+    return parts, gains, base, predicted[:, n:]
+
+
 def fit(family: str, X: np.ndarray, y: np.ndarray, params: dict | None, seed: int) -> dict:
     """Fit one ensemble; returns its arrays, metadata and feature importances."""
     p = resolve_params(family, params)
-    rng = np.random.default_rng(seed)
-    X = np.asarray(X, dtype=float)
-    y = np.asarray(y, dtype=float)
-    n, f = X.shape
-    cuts = make_cuts(X)
-    Xb = bin_features(X, cuts)
-    depth = p.get("max_depth")
-    depth = None if depth is None or (isinstance(depth, float) and np.isnan(depth)) else int(depth)
+    X, y = np.asarray(X, dtype=float), np.asarray(y, dtype=float)
     if family == RANDOM_FOREST:
         T = int(p["n_estimators"])
-        W = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(T)]
-                     ).astype(float)
-        trees, imp = grow(Xb, cuts, W * y[None, :], W, np.ones((T, f), bool), depth,
-                          float(p["min_samples_split"]), 1.0, 0.0, 0.0, 0.0)
-        model = {"family": family, "trees": [trees], "base": 0.0, "rate": 1.0 / T,
-                 "combine": "mean"}
+        parts, imp = _forest(X, y, T, _depth(p), float(p["min_samples_split"]), seed)
+        model = {"family": family, "trees": parts, "base": 0.0, "rate": 1.0 / T, "combine": "mean"}
     else:
-        T = int(p["n_estimators"])
-        lr = float(p["learning_rate"])
-        base = float(y.mean()) if n else 0.0
-        pred = np.full(n, base)
-        parts = []
-        imp = np.zeros(f)
-        n_cols = max(1, int(round(float(p["colsample_bytree"]) * f)))
-        for _ in range(T):
-            rows = (rng.random(n) < float(p["subsample"])).astype(float)
-            mask = np.zeros((1, f), bool)
-            mask[0, rng.choice(f, n_cols, replace=False)] = True
-            G = ((y - pred) * rows)[None, :]
-            tree, ti = grow(Xb, cuts, G, rows[None, :], mask, depth, 0.0,
-                            float(p["min_child_weight"]), float(p["reg_lambda"]),
-                            float(p["reg_alpha"]), float(p["gamma"]))
-            pred += lr * predict_trees(tree, X)[0]
-            parts.append(tree)
-            imp += ti
-        model = {"family": family, "trees": parts, "base": base, "rate": lr, "combine": "sum"}
+        parts, imp, base, _ = _boost(X, y, [p], seed, X[:0])
+        model = {"family": family, "trees": parts, "base": base, "rate": float(p["learning_rate"]), "combine": "sum"}
     total = imp.sum()
     model["importance"] = (imp / total) if total > 0 else imp
     return model
 
 
+def predict_trials(family: str, X: np.ndarray, y: np.ndarray, trials: list[dict], seed: int, rows: np.ndarray) -> np.ndarray:
+    """What :func:`fit` with each trial's parameters and this seed would predict for ``rows``, one line per trial.
+
+    Boosted trials grow in lock step.  Forest trials differ only in how many
+    trees they take and where these stop, so one largest forest serves all:
+    each trial reads its first trees, down to its own limits.
+    """
+    trials = [resolve_params(family, params) for params in trials]
+    if family == BOOSTED_TREES:
+        return _boost(X, y, trials, seed, rows)[3]
+    limits = [(int(p["n_estimators"]), _depth(p), float(p["min_samples_split"])) for p in trials]
+    trees, depths, splits = zip(*limits)
+    totals = np.zeros((len(trials), len(rows)))
+    for k, part in enumerate(_forest(X, y, max(trees), max(depths), min(splits), seed)[0]):
+        path = [np.repeat(np.arange(part["n_trees"])[:, None], len(rows), axis=1)]
+        while (part["feature"][path[-1]] >= 0).any():
+            path.append(_below(part, path[-1], rows))
+        for total, (n_trees, depth, min_split) in zip(totals, limits):
+            reached, going = path[0], True
+            for level, following in enumerate(path[1:]):
+                going = going & (part["weight"][path[level]] >= min_split) & (level < depth)
+                reached = np.where(going, following, reached)
+            total += part["value"][reached[:max(n_trees - k * TREES_AT_ONCE, 0)]].sum(axis=0) / n_trees
+    return totals
+
+
 def predict(model: dict, X: np.ndarray) -> np.ndarray:
     """Predictions of a fitted ensemble."""
     X = np.asarray(X, dtype=float)

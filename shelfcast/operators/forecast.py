@@ -9,6 +9,7 @@ The work is laid out as tables and shuffled by Spark:
   partitioning);
 * one ``applyInPandas`` group per (series, candidate, fold) fits one model
   and scores its validation rows, so many small fits spread over all tasks;
+  the trials of a tuning run are fitted together, one group per (series, fold);
 * the refit of the chosen candidate and its test scoring run per series;
 * scoring pairs each series' rows with its model through ``cogroup``.
 
@@ -132,17 +133,26 @@ def sample_trials(series: DataFrame, key: str, families: Sequence[str] = tuple(F
 
 # --- grouped fitting ---------------------------------------------------------------
 
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition by the fit groups over all cores.
+#: Tasks that a grouped fit is dealt over at most.
+MOST_TASKS = 20_000
+
+
+def spread(df: DataFrame, *cols: str, groups: int | None = None) -> DataFrame:
+    """Hash-partition by the fit groups, about one group a task.
 
     Fit groups are tiny in bytes but heavy in CPU; left alone, adaptive
     execution would coalesce their shuffle into a few tasks.  An explicit
     partition count is kept as is, and the grouping that follows reuses
-    this partitioning instead of shuffling again.
+    this partitioning instead of shuffling again.  The count follows the
+    number of groups, so it suits however many cores there are or will be.
     """
     ship_package(df.sparkSession)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(2 * parallelism, 1), *cols)
+    return df.repartition(min(max(groups or group_count(df, *cols), 1), MOST_TASKS), *cols)
+
+
+def group_count(df: DataFrame, *cols: str) -> int:
+    """Number of distinct values of the columns together."""
+    return df.select(*cols).distinct().count()
 
 
 def _fit_score_fold(key: str, predictors: list[str]):
@@ -193,9 +203,49 @@ def cross_validate(fold_rows: DataFrame, candidates: DataFrame, key: str,
               "validate_rows bigint")
     cols = [key, "candidate", "family", "params", "seed", "fold", "role", "datetime",
             *predictors, "target"]
-    scores = (spread(rows.select(*cols), key, "candidate", "fold")
+    per_candidate = 1 if key in candidates.columns else len(shared)
+    fits = (candidates.count() if key in candidates.columns else group_count(fold_rows, key)) * 5 * per_candidate
+    scores = (spread(rows.select(*cols), key, "candidate", "fold", groups=fits)
               .groupBy(key, "candidate", "fold")
               .applyInPandas(_fit_score_fold(key, list(predictors)), schema))
+    return _over_folds(scores, key)
+
+
+def _score_trials(key: str, predictors: list[str]):
+    def run(pdf: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or trials.empty:
+            return pd.DataFrame(columns=[key, "candidate", "fold", "rmse", "mae"])
+        train = pdf[pdf["role"] == "train"].sort_values("datetime")
+        valid = pdf[pdf["role"] == "validate"]
+        predicted = trees.predict_trials(
+            trials["family"].iloc[0], train[predictors].to_numpy(float), train["target"].to_numpy(float),
+            [json.loads(params) for params in trials["params"]], int(trials["seed"].iloc[0]), valid[predictors].to_numpy(float))
+        errors = valid["target"].to_numpy(float) - predicted
+        return pd.DataFrame({key: trials[key], "candidate": trials["candidate"], "fold": trials["fold"],
+                             "rmse": np.sqrt(np.mean(errors ** 2, axis=1)), "mae": np.mean(np.abs(errors), axis=1)})
+    return run
+
+
+def score_trials(fold_rows: DataFrame, trials: DataFrame, key: str, predictors: Sequence[str], seed: int = 7) -> DataFrame:
+    """Score many trials of one family per series, all trials of a fold together.
+
+    ``fold_rows`` and the result are as in :func:`cross_validate`; ``trials``
+    has the key, ``candidate``, ``family`` (one per series) and ``params``
+    (JSON).  A fold's trials share their seed, so they are compared on the same
+    random samples.
+    """
+    trials = trials.select(key, "candidate", "family", "params", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("fold"))
+    trials = trials.withColumn("seed", seed_column(seed, key, "fold"))
+    groups = group_count(fold_rows, key, "fold")
+    rows = fold_rows.select(key, "fold", "role", "datetime", *predictors, "target")
+    scores = (spread(rows, key, "fold", groups=groups).groupBy(key, "fold")
+              .cogroup(spread(trials, key, "fold", groups=groups).groupBy(key, "fold"))
+              .applyInPandas(_score_trials(key, list(predictors)), f"{key} string, candidate string, fold int, rmse double, mae double"))
+    return _over_folds(scores, key)
+
+
+def _over_folds(scores: DataFrame, key: str) -> DataFrame:
+    """Fold count, mean and population deviation of the folds' errors per candidate."""
     return scores.groupBy(key, "candidate").agg(
         F.count(F.lit(1)).alias("folds"),
         F.avg("rmse").alias("cv_rmse"), F.stddev_pop("rmse").alias("cv_rmse_std"),
@@ -203,13 +253,13 @@ def cross_validate(fold_rows: DataFrame, candidates: DataFrame, key: str,
 
 
 def select_best(scores: DataFrame, candidates: DataFrame, key: str,
-                order_col: str = "position") -> DataFrame:
-    """Per series: the candidate with the lowest CV RMSE rounded to four places;
+                order_col: str = "position", places: int | None = 4) -> DataFrame:
+    """Per series: the candidate with the lowest CV RMSE, rounded to ``places`` if given;
     ties go to the smaller ``order_col``."""
     on = [key] if key in candidates.columns else []
     j = scores.join(candidates.select(*on, "candidate", "family", "params", order_col),
                     [*on, "candidate"])
-    rank = F.struct(F.bround("cv_rmse", 4), F.col(order_col))
+    rank = F.struct(F.col("cv_rmse") if places is None else F.bround("cv_rmse", places), F.col(order_col))
     best = j.groupBy(key).agg(F.min_by(F.struct("candidate", "family", "params", "cv_rmse",
                                                 "cv_rmse_std", "cv_mae", "cv_mae_std"),
                                        rank).alias("_b"))
@@ -298,7 +348,8 @@ def score_rows(rows: DataFrame, models: DataFrame, key: str, passthrough: Sequen
     score gets status 'failed' and null predictions while the rest go on.
     Series without a model produce no rows."""
     schema = f"{key} string, {passthrough_types}, status string, prediction double"
-    return (spread(rows, key).groupBy(key).cogroup(spread(models, key).groupBy(key))
+    groups = group_count(models, key)
+    return (spread(rows, key, groups=groups).groupBy(key).cogroup(spread(models, key, groups=groups).groupBy(key))
             .applyInPandas(_score(key, list(passthrough)), schema))
 
 

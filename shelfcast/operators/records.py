@@ -25,10 +25,12 @@ def exact_sum(value_col: str) -> Column:
     """Sum of a quantity, 0 when all are missing, the same in whatever order rows come.
 
     Doubles are added as decimals of ten places: their own sum would differ
-    in its last bits from one file layout to another.
+    in its last bits from one file layout to another.  Quantities too large for
+    that, from 10^18 on, are added as doubles.
     """
-    total = F.sum(F.col(value_col).try_cast("decimal(28,10)"))
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+    exact = F.col(value_col).try_cast("decimal(28,10)")
+    larger = F.sum(F.when(exact.isNull(), F.col(value_col)))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(larger, F.lit(0.0))
 
 
 def sales_records(sales: DataFrame, columns: Sequence[str] | None = None,

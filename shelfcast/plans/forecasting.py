@@ -125,10 +125,8 @@ def tune(spark: SparkSession, split: DataFrame, winners: DataFrame, key: str = K
     candidates = trials.select(
         key, F.concat(F.lit("trial_"), F.col("trial").cast("string")).alias("candidate"),
         "trial", "family", F.to_json("params").alias("params"))
-    scores = fc.cross_validate(fc.fold_rows(split, folds, key), candidates, key,
-                               fc.PREDICTORS)
-    best = fc.select_best(scores, candidates, key, order_col="trial")
-    return best
+    scores = fc.score_trials(fc.fold_rows(split, folds, key), candidates, key, fc.PREDICTORS)
+    return fc.select_best(scores, candidates, key, order_col="trial", places=None)
 
 
 def train_models(spark: SparkSession, split: DataFrame, key: str = KEY, tuned: bool = False
@@ -161,6 +159,29 @@ def train_store_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("family").alias("model_family"), "cv_rmse", "test_rmse", "test_mae"))
 
 
+def train_store_forecasters_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune each store's chosen family, refit it and set it beside the untuned choice and the naive forecast.
+
+    The tuned model is saved for every store, also where the untuned one does
+    better; stores too short for five folds are written to a report table.
+    """
+    split = materialize(store_split_rows(spark, tables_dir))
+    scores, short, candidates = screen_families(spark, split)
+    write_parquet(short, table_path(spark, "stores_too_short_for_folds"))
+    chosen = materialize(fc.select_best(scores, candidates, KEY))
+    untuned = fc.refit_and_test(split, chosen, KEY, fc.PREDICTORS).select(KEY, F.col("test_rmse").alias("untuned_test_rmse"))
+    best = materialize(tune(spark, split, chosen))
+    models = publish(spark, fc.refit_and_test(split, best, KEY, fc.PREDICTORS).withColumn(
+        "model_name", store_model_name(F.col(KEY))), table_path(spark, "tuned_store_models"))
+    naive = fc.naive_errors(split.where(F.col("split") == "test"), [KEY]).select(KEY, F.col("rmse").alias("naive_rmse"))
+    errors = (models.join(best.select(KEY, F.col("cv_rmse").alias("best_cv_rmse")), KEY).join(untuned, KEY).join(naive, KEY))
+    gain = (lambda other: F.try_divide(F.col(other) - F.col("test_rmse"), F.col(other)) * 100)
+    return errors.select(
+        KEY, F.col("family").alias("model_family"), F.from_json("params", "map<string,double>").alias("best_params"), "best_cv_rmse",
+        "test_rows", F.col("test_rmse").alias("tuned_test_rmse"), "untuned_test_rmse", "naive_rmse",
+        gain("untuned_test_rmse").alias("gain_over_untuned"), gain("naive_rmse").alias("gain_over_naive"))
+
+
 def forecast_gain_over_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each store's chosen model improves on 'tomorrow equals today'.
 

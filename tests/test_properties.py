@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from shelfcast.operators import registry as reg
+from shelfcast.operators.records import exact_sum
 from shelfcast.operators.timeseries import chronological_split, fill_calendar, walk_forward_folds
 from shelfcast.plans import features
 from tests.helpers import assert_same_rows, spark_rows
@@ -74,3 +75,8 @@ def test_one_production_model_per_name_after_promotion(spark, sf_small):
     counts = {r.name: r["count"] for r in after.where(F.col("current_stage") == "Production")
               .groupBy("name").count().collect()}
     assert all(counts[name] == 1 for name in promoted)
+
+
+def test_very_large_quantities_are_summed_too(spark):
+    records = spark.createDataFrame([(1, 2e18), (1, 5.5), (2, None), (3, -3e20), (3, 0.5)], "k long, units double")
+    assert dict(records.groupBy("k").agg(exact_sum("units")).collect()) == {1: 2e18 + 5.5, 2: 0.0, 3: -3e20}

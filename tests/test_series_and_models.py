@@ -176,3 +176,15 @@ def test_trees_separate_neighbours_among_many_values(family):
         model = trees.fit(family, X, np.where(X[:, 0] < step, 0.0, 100.0), None, 3)
         below, above = trees.predict(model, X[step - 1:step + 1])
         assert below < 50 < above
+
+
+@pytest.mark.parametrize("family", [trees.RANDOM_FOREST, trees.BOOSTED_TREES])
+def test_trials_in_lock_step_equal_single_fits(family):
+    rng = np.random.default_rng(8)
+    X = np.c_[rng.normal(100, 20, 150), rng.integers(0, 7, 150), rng.normal(0, 1, 150)]
+    y = X[:, 0] + 10 * (X[:, 1] > 4) + rng.normal(0, 5, 150)
+    draw = {"int": lambda low, high: float(rng.integers(low, high + 1)), "float": rng.uniform}
+    trials = [{name: draw[kind](low, high) for name, (kind, low, high) in trees.SPACES[family].items()} for _ in range(6)]
+    together = trees.predict_trials(family, X[:120], y[:120], trials, 4, X[120:])
+    for params, predicted in zip(trials, together):
+        assert np.allclose(predicted, trees.predict(trees.fit(family, X[:120], y[:120], params, 4), X[120:]), rtol=1e-12)

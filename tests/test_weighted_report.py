@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 
+from shelfcast.operators.evaluation import regression_report
 from shelfcast.plans import evaluation_jobs, forecasting
 from shelfcast.sources.tables import read_table
 
@@ -31,3 +32,9 @@ def test_months_weigh_store_days_by_receipts(spark, sf_small):
         assert math.isclose(r.mean_on_target, mean * total / len(rows))
         if spread > 1e-9:
             assert math.isclose(r.r2_score, 1 - mse / spread, abs_tol=1e-9)
+
+
+def test_equal_targets_have_no_variance_to_explain(spark):
+    rows = [(k, 0.1 * k + 1 / 3, 0.1 * k + (k % 2), 0.7 * k + 0.1) for k in range(200)]
+    report = regression_report(spark.createDataFrame(rows, "k long, target double, prediction double, weight double"), ["k"], weight="weight")
+    assert {row.r2_score for row in report.collect()} == {0.0}
