@@ -22,8 +22,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Itera
             yield batch.slice(start, rows)
 
 
-def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``function`` to slices of ``frame``; it returns the columns of ``schema`` by name."""
+def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, limit: int = BATCH_BYTES) -> DataFrame:
+    """Apply ``function`` to slices of ``frame`` of about ``limit`` bytes; it returns the columns of ``schema`` by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], sc
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit):
             columns = function(batch)
             yield pa.RecordBatch.from_arrays(
                 [columns[field.name] if isinstance(columns[field.name], pa.Array)

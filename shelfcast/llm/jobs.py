@@ -62,9 +62,9 @@ def selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = sentencepiece_bpe.encode_documents(_table(spark, tables_dir, "documents"), model)
-    return sentencepiece_bpe.decode_documents(encoded, model).select(
+    encoded = sentencepiece_bpe.encode_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"), decode=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -178,21 +178,36 @@ def encoder(definition: bytes) -> BpeEncoder:
     return BpeEncoder(definition)
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+#: Text encoded at once, in bytes; the flat arrays take many times as much.
+PORTION = 4_000_000
+
+
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(one) // 4 for one in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _decoded(model: BpeEncoder, lists: pa.ListArray) -> list[str]:
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+    return model.decode(lists.flatten().to_numpy(), ends)
+
+
+def encode_documents(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every document's text.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Null and empty
-    texts have no ids.
+    texts have no ids.  With ``decode`` the ids are decoded in the same pass,
+    into ``decoded``.
     """
     definition = read_definition(model_file)
 
     def run(batch):
-        ids = encoder(definition).encode(texts_of(batch))
-        ends = np.cumsum([0, *(len(one) // 4 for one in ids)]).astype(np.int32)
-        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
-            ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))}
+        ids = _id_lists(encoder(definition).encode(texts_of(batch)))
+        found = {"doc_id": batch.column("doc_id"), "ids": ids}
+        return found | {"decoded": _decoded(encoder(definition), ids)} if decode else found
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", decoded string" * decode
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, schema, PORTION)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -200,9 +215,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     definition = read_definition(model_file)
 
     def run(batch):
-        column = batch.column("ids")
-        ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
-        return {"doc_id": batch.column("doc_id"), "ids": column,
-                "decoded": encoder(definition).decode(column.flatten().to_numpy(), ends)}
+        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
+                "decoded": _decoded(encoder(definition), batch.column("ids"))}
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string")
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string", PORTION)

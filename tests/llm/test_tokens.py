@@ -43,10 +43,11 @@ def test_counts_equal_the_library(docs, texts):
 def test_sentencepiece_ids_and_text_equal_the_library(docs, texts):
     path = f"{FOLDER}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    found = {row.doc_id: row for row in decode_documents(encode_documents(docs, path), path).collect()}
-    for k, text in enumerate(texts):
-        ids = library.encode(text or "")
-        assert (found[k].ids, found[k].decoded) == (ids, library.decode(ids))
+    for result in (decode_documents(encode_documents(docs, path), path), encode_documents(docs, path, decode=True)):
+        found = {row.doc_id: row for row in result.collect()}
+        for k, text in enumerate(texts):
+            ids = library.encode(text or "")
+            assert (found[k].ids, found[k].decoded) == (ids, library.decode(ids))
 
 
 def test_packed_pieces_hold_every_id_once(docs, texts):
