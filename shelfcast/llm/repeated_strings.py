@@ -174,7 +174,7 @@ def repeated_strings(docs: DataFrame, length: int = 200, full_group: int = FULL_
     """All places where a string of ``length`` bytes begins that also begins elsewhere.
 
     Returns the rows of ``docs`` (``doc_id``, ``version``, ``text``) that have
-    an anchor in common with others, and per row with repeats ``doc_id``,
+    an anchor in common with others, each once, and per row with repeats ``doc_id``,
     ``version`` and ``runs``: ``start``, ``size`` and ``strings``, the bits of
     the repeated ones among them (null: all).
     """
@@ -185,17 +185,18 @@ def repeated_strings(docs: DataFrame, length: int = 200, full_group: int = FULL_
 
     key = ["doc_id", "version"]
     anchored = stored(map_batches(docs, run, "doc_id long, version long, anchor long, context long, start int, size int, ahead int"))
-    shared = anchored.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
+    # Stored first, so that Spark can split the rows of a very common anchor in the join.
+    shared = stored(anchored.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor"))
     anchored = stored(anchored.join(shared, "anchor"))
     place = F.struct("doc_id", "version", "start", "size", "ahead")
     contexts = stored(anchored.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min(place).alias("place")))
     several = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).filter("contexts > 1")
     known = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version"))
     texts = stored(docs.join(anchored.select(*[F.col(name).alias(to) for name, to in zip(key, ("own_id", "own_version"))]).distinct(),
-                             known, "left_semi"))
+                             known, "left_semi").dropDuplicates(key))
     compared = contexts.join(several, "anchor").select("anchor", "context", "contexts", F.col("place.doc_id").alias("own_id"), F.col(
         "place.version").alias("own_version"), "place.start", "place.size", "place.ahead")
-    compared = stored(compared.join(texts.dropDuplicates(key), known).select("anchor", "context", "contexts", "size", "ahead", F.substring(
+    compared = stored(compared.join(texts, known).select("anchor", "context", "contexts", "size", "ahead", F.substring(
         F.col("text").cast("binary"), F.col("start") + 1, F.col("size") + length - 1).alias("bytes")))
     strings = _expand(compared.filter(F.col("contexts") <= full_group), length)
     if compared.filter(F.col("contexts") > full_group).limit(1).count():
@@ -245,7 +246,7 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version"))
     runs = runs.select(F.col("doc_id").alias("own_id"), F.col("version").alias("own_version"), "runs")
-    changed = texts.dropDuplicates(["doc_id", "version"]).join(runs, same).select("doc_id", "version", "text", "runs")
+    changed = texts.join(runs, same).select("doc_id", "version", "text", "runs")
     cut = map_batches(changed, run, "own_id long, own_version long, spans array<struct<start:long,end:long>>, kept binary")
     cut = cut.withColumn("digest", F.sha2("kept", 256))
     whole = rows.select("doc_id", "version", F.octet_length("text").cast("long").alias("n_bytes"),
