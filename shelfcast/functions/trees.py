@@ -190,7 +190,8 @@ def grow(data: Binned, G: np.ndarray, H: np.ndarray, feature_mask: np.ndarray, m
         owner = np.tile(owner[parents], 2)
         Gn, Hn = np.append(GL[first], GR[first]), np.append(HL[first], HR[first])
         size, depth = size + K, depth + 1
-    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]} | {"n_trees": T}, gains
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]} | {
+        "n_trees": T, "depth": len(levels)}, gains
 
 
 def _below(trees: dict, node: np.ndarray, X: np.ndarray) -> np.ndarray:
@@ -339,7 +340,7 @@ def to_arrays(model: dict) -> dict:
         base += size
     cat = (lambda xs, dt: np.concatenate(xs).astype(dt).tolist() if xs else [])
     return {"family": model["family"], "base_score": float(model["base"]),
-            "rate": float(model["rate"]), "part_offsets": offsets, "part_trees": n_trees,
+            "rate": float(model["rate"]), "depth": max((part["depth"] for part in parts), default=0), "part_offsets": offsets, "part_trees": n_trees,
             "feature": cat(feature, int), "threshold": cat(threshold, float),
             "left": cat(left, int), "right": cat(right, int), "value": cat(value, float),
             "importance": np.asarray(model["importance"], float).tolist()}

@@ -35,7 +35,7 @@ PREDICTORS = ["total_sales", "day_of_week", "month", "is_weekend", "lag_1", "lag
               "rolling_mean_7"]
 FAMILIES = [trees.RANDOM_FOREST, trees.BOOSTED_TREES]
 
-MODEL_FIELDS = ("family string, params string, base_score double, rate double, "
+MODEL_FIELDS = ("family string, params string, base_score double, rate double, depth int, "
                 "part_offsets array<int>, part_trees array<int>, feature array<int>, "
                 "threshold array<double>, left array<int>, right array<int>, "
                 "value array<double>, importance array<double>, predictors array<string>, "
@@ -286,7 +286,7 @@ def _refit(key: str, predictors: list[str]):
         err = test["target"].to_numpy(float) - pred
         row = {key: first[key], "candidate": first["candidate"], "family": first["family"],
                "params": first["params"], **{k: arrays[k] for k in (
-                   "base_score", "rate", "part_offsets", "part_trees", "feature", "threshold",
+                   "base_score", "rate", "depth", "part_offsets", "part_trees", "feature", "threshold",
                    "left", "right", "value", "importance")},
                "predictors": list(predictors), "train_rows": len(train),
                "target_min": float(y.min()) if len(y) else None,
