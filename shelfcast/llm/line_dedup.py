@@ -1,10 +1,13 @@
 """Remove passages that other documents already have.
 
 A passage is a run of sentences with fifty words or more, or a run of two
-lines or more.  Every shortest such run of a text, from each sentence onwards
-and up to each sentence, is looked up among those of all texts.  Together they
-cover any longer passage to its ends, wherever it stands.  Everything runs as
-Spark SQL expressions.
+lines or more.  Texts are cut where their content says so: a hash rolls over
+the hashes of neighbouring lines (long lines count sentence by sentence), and
+each shortest passage is cut where that hash is smallest.  So equal passages
+are cut alike wherever they stand, and text before them shifts nothing.  Only
+passages at cuts that occur more than once are looked up; together they cover
+any longer passage to its ends.  What is to go is compared byte by byte
+first.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -43,57 +46,115 @@ def sentences_of(text: Column) -> Column:
     return F.flatten(F.transform(F.split(text, LINE_BREAK), sentences))
 
 
-def _shortest_ends(contents: Column) -> Column:
+def _shortest_ends(words: Column) -> Column:
     """For each sentence the last one of the shortest passage from there on; one past the text if there is none."""
-    def end(words: Column, start: Column, reach: int) -> Column:
+    def end(start: Column, reach: int) -> Column:
         summed = F.aggregate(F.slice(words, start, reach), F.lit(0).cast("long"), lambda found, own: F.when(
             found % _ONE >= PASSAGE_WORDS, found).otherwise(found + own + _ONE))
         return _let(summed, lambda found: F.when(
             found % _ONE >= PASSAGE_WORDS, (start + F.floor(found / _ONE) - 1).cast("int")))
 
     # Few passages have more than eight sentences, none more than one a word.
-    sizes = F.transform(contents, lambda content: F.when(content == "", 0).otherwise(F.size(F.split(content, WORD_BREAK))))
-    return _let(sizes, lambda words: F.transform(words, lambda _, k: F.coalesce(
-        end(words, k + 1, 8), end(words, k + 1, PASSAGE_WORDS + 1), F.size(words) + 1)))
-
-
-def passages_of(text: Column) -> Column:
-    """A text's shortest passages: array of ``digest``, ``first`` and ``last`` sentence, counted from 1."""
-    def passages(sentences: Column, contents: Column, ends: Column) -> Column:
-        def spans(end: Column, k: Column) -> Column:
-            past = F.size(ends) + 1
-            after = F.coalesce(F.get(ends, k + 1), past)
-            by_words = F.when(end < past, F.sequence(end, F.greatest(end, after - 1))).otherwise(F.array().cast("array<int>"))
-            own = sentences[k]["in_line"]
-            following = F.get(sentences, k + own)["in_line"]
-            two_lines = F.when((own > 0) & following.isNotNull() & (contents[k] != ""), F.array(k + own + following))
-            lasts = F.array_union(by_words, F.coalesce(two_lines, F.array().cast("array<int>")))
-            return F.transform(lasts, lambda last: F.struct(
-                F.substring(F.unhex(F.sha2(F.array_join(F.slice(contents, k + 1, last - k), " "), 256)), 1, 16).alias("digest"),
-                (k + 1).alias("first"), last.alias("last")))
-
-        return F.flatten(F.transform(ends, spans))
-
-    def measured(sentences: Column) -> Column:
-        trimmed = F.transform(sentences, lambda one: F.btrim(one["content"], F.lit(" \t\r\n")))
-        return _let(trimmed, lambda contents: _let(
-            _shortest_ends(contents), lambda ends: passages(sentences, contents, ends)))
-
-    return _let(sentences_of(text), measured)
-
-
-def without_sentences(text: Column, spans: Column) -> Column:
-    """The text without the sentences in ``spans`` (array of ``first`` and ``last``); lines left empty go as well."""
+    return F.transform(words, lambda _, k: F.coalesce(end(k + 1, 8), end(k + 1, PASSAGE_WORDS + 1), F.size(words) + 1))
+
+
+def content_hash(content: Column) -> Column:
+    """A sentence's hash; white space around it makes no difference."""
+    return F.xxhash64(F.btrim(content, F.lit(" \t\r\n")))
+
+
+def outline_of(text: Column) -> Column:
+    """A text's sentences by ``hash``, number of ``words`` and ``in_line`` (see ``sentences_of``)."""
+    def outlined(one: Column) -> Column:
+        return _let(F.btrim(one["content"], F.lit(" \t\r\n")), lambda content: F.struct(
+            F.xxhash64(content).alias("hash"),
+            F.when(content == "", 0).otherwise(F.size(F.split(content, WORD_BREAK))).alias("words"),
+            one["in_line"].alias("in_line")))
+
+    return F.transform(sentences_of(text), outlined)
+
+
+def runs_of(outline: Column) -> Column:
+    """A text's shortest passages: array of ``first`` and ``last`` sentence, counted from 1, ``until`` and ``cut``.
+
+    The passages from ``first`` to any sentence from ``last`` to ``until`` share
+    one ``cut``: the smallest rolling hash inside the shortest, and its place.
+    """
+    def runs(hashes: Column, in_line: Column, ends: Column, rolling: Column) -> Column:
+        def run(k: Column, last: Column, until: Column) -> Column:
+            cut = F.when(last == k + 1, F.struct(hashes[k].alias("value"), k.alias("place"))).otherwise(
+                F.array_min(F.slice(rolling, k + 1, F.greatest(last - k - 1, F.lit(1)))))
+            return F.struct((k + 1).alias("first"), last.alias("last"), until.alias("until"), cut.alias("cut"))
+
+        past = F.size(hashes) + 1
+        by_words = F.transform(ends, lambda end, k: F.when(
+            end < past, run(k, end, F.greatest(end, F.coalesce(F.get(ends, k + 1), past) - 1))))
+        by_lines = F.transform(in_line, lambda own, k: _let(F.get(in_line, k + own), lambda following: F.when(
+            (own > 0) & following.isNotNull() & (hashes[k] != content_hash(F.lit(""))),
+            run(k, k + own + following, k + own + following))))
+        return F.concat(*[F.filter(found, lambda one: one.isNotNull()) for found in (by_words, by_lines)])
+
+    # Each array is taken out of the outline once, not once a sentence.
+    return _let(outline["hash"], lambda hashes: _let(outline["in_line"], lambda in_line: _let(
+        _let(outline["words"], _shortest_ends), lambda ends: _let(F.transform(hashes, lambda own, k: F.struct(
+            F.xxhash64(own, F.get(hashes, k + 1)).alias("value"), k.alias("place"))), lambda rolling: runs(
+                hashes, in_line, ends, rolling)))))
+
+
+def _places(spans: Column) -> Column:
+    """The sentences in ``spans`` (array of ``first`` and ``last``), each once."""
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"]))))
+
+
+def without_sentences(text: Column, places: Column) -> Column:
+    """The text without the sentences at ``places``, counted from 1; lines left empty go as well."""
     def rest(sentences: Column) -> Column:
-        gone = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
-        places = F.array_except(F.sequence(F.lit(1), F.size(sentences)), gone)
-        return _let(F.transform(places, lambda place: sentences[place - 1]), lambda kept: F.array_join(F.transform(
+        left = F.array_except(F.sequence(F.lit(1), F.size(sentences)), places)
+        return _let(F.transform(left, lambda place: sentences[place - 1]), lambda kept: F.array_join(F.transform(
             kept, lambda one, k: F.when((k > 0) & (F.get(kept, k - 1)["line"] != one["line"]), F.concat(
                 F.lit("\n"), one["content"])).otherwise(one["content"])), ""))
 
     return _let(sentences_of(text), rest)
 
 
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """All passages that occur more than once: ``own``, ``first``, ``last`` and ``kept``, the place of the first copy.
+
+    ``texts`` has ``own``, a key that also orders the texts, and ``text``.
+    """
+    outlined = texts.select("own", outline_of(F.col("text")).alias("outline"))
+    known = stored(outlined.select("own", F.col("outline.hash").alias("hashes"), runs_of(F.col("outline")).alias("runs")))
+    # Neighbouring passages mostly share their cut, which counts once.
+    cuts = known.select("own", F.explode(_let(F.col("runs.cut"), lambda cuts: F.filter(cuts, lambda cut, k: (k == 0) | (
+        cut != F.get(cuts, k - 1))))).alias("cut")).select("own", F.col("cut.value").alias("cut"))
+    common = stored(cuts.groupBy("cut").count().filter("count > 1").select("cut"))
+    chosen = stored(cuts.join(common, "cut").groupBy("own").agg(F.collect_set("cut").alias("cuts")))
+    runs = known.join(chosen, "own").select("own", "hashes", F.explode(F.filter("runs", lambda run: F.array_contains(
+        "cuts", run["cut"]["value"]))).alias("run"))
+    passages = runs.select("own", "hashes", F.col("run.first").alias("first"), F.explode(
+        F.sequence("run.last", "run.until")).alias("last"))
+    content = F.slice("hashes", F.col("first"), F.col("last") - F.col("first") + 1)
+    passages = stored(passages.select("own", "first", "last", F.xxhash64(content).alias("digest"),
+                                      F.xxhash64(F.lit(1), content).alias("check")))
+    repeated = passages.groupBy("digest", "check").agg(
+        F.count("*").alias("times"), F.min(F.struct("own", "first", "last")).alias("kept")).filter("times > 1")
+    return passages.join(repeated, ["digest", "check"]).select("own", "first", "last", "kept")
+
+
+def ambiguous_sentences(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """Sentences in ``passages`` whose hash also stands for other bytes: ``own`` and their ``places``."""
+    seen = passages.groupBy("own").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    sentences = texts.join(stored(seen), "own").select("own", F.explode(_let(
+        sentences_of(F.col("text")), lambda found: F.transform(_places(F.col("spans")), lambda place: F.struct(
+            place.alias("place"), F.btrim(found[place - 1]["content"], F.lit(" \t\r\n")).alias("content"))))).alias("one"))
+    sentences = sentences.select("own", "one.*", F.xxhash64("one.content").alias("hash"))
+    clashes = stored(sentences.groupBy("hash").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter(
+        "low != high").select("hash"))
+    if clashes.isEmpty():
+        return clashes.select(F.lit(None).cast(texts.schema["own"].dataType).alias("own"), F.array().cast("array<int>").alias("places"))
+    return sentences.join(clashes, "hash").groupBy("own").agg(F.collect_set("place").alias("places"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Drop every passage that has stood earlier in the collection.
 
@@ -105,22 +166,22 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     words are left alone, null texts stay null.  Rows with the same id and
     text count as one document; those without an id come after all others.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text",
-                       F.xxhash64("text").alias("version"))
-    passages = stored(rows.select("id", "version", F.explode(passages_of(F.col("text"))).alias("passage")).select(
-        "id", "version", "passage.*"))
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version", "first", "last")
-    repeated = passages.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("kept")).filter("times > 1")
+    number = F.col("doc_id").cast("long")
+    own = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.xxhash64("text").alias("version"))
+    texts = docs.select(own.alias("own"), "text").filter("text is not null")
+    passages = stored(repeated_passages(texts))
     # A passage may overlap its own repeat, of which only the rest goes then.
-    here = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("version") == F.col("kept.version"))
-    first = F.when(here, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
-    drops = passages.join(repeated, "digest").select("id", "version", first.alias("first"), "last").filter("first <= last")
-    drops = drops.groupBy(F.col("id").alias("drop_id"), F.col("version").alias("drop_version")).agg(
+    first = F.when(F.col("own") == F.col("kept.own"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    drops = passages.select("own", first.alias("first"), "last").filter("first <= last").groupBy("own").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
-    joined = rows.join(drops, F.col("id").eqNullSafe(F.col("drop_id")) & (F.col("version") == F.col("drop_version")), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_sentences(F.col("text"), F.col("spans")))
+    unlike = ambiguous_sentences(texts, passages).withColumnRenamed("places", "unlike")
+    drops = stored(drops.join(unlike, "own", "left").select(F.col("own").alias("changed"), F.array_except(
+        _places(F.col("spans")), F.coalesce("unlike", F.array().cast("array<int>"))).alias("places")))
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own"))
+    joined = rows.join(drops, F.col("own") == F.col("changed"), "left")
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(without_sentences(F.col("row.text"), F.col("places")))
     changed = joined.withColumn("left_text", text)
     columns = {"text": F.col("left_text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("left_text"))
+        columns["n_chars"] = F.when(F.col("places").isNull(), F.col("row.n_chars")).otherwise(F.length("left_text"))
     return changed.select(*[columns.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
