@@ -19,6 +19,8 @@ from shelfcast.llm.batches import stored
 
 #: Words from which on a run of sentences is a passage, however few lines it has.
 PASSAGE_WORDS = 50
+#: Sentences under the rolling hash; shorter passages are hashed whole.
+ROLLING = 3
 #: A line without a letter or digit belongs to the line before it.
 LINE_BREAK = r"\n(?=[^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
 SENTENCE_BREAK = r"(?<=[.!?]\s{1,4})(?=\S)|(?<=[。！？])(?=\S)"
@@ -82,22 +84,23 @@ def runs_of(outline: Column) -> Column:
     """
     def runs(hashes: Column, in_line: Column, ends: Column, rolling: Column) -> Column:
         def run(k: Column, last: Column, until: Column) -> Column:
-            cut = F.when(last == k + 1, F.struct(hashes[k].alias("value"), k.alias("place"))).otherwise(
-                F.array_min(F.slice(rolling, k + 1, F.greatest(last - k - 1, F.lit(1)))))
+            whole = F.struct(F.xxhash64(F.slice(hashes, k + 1, last - k)).alias("value"), k.alias("place"))
+            cut = F.when(last - k < ROLLING, whole).otherwise(
+                F.array_min(F.slice(rolling, k + 1, F.greatest(last - k - ROLLING + 1, F.lit(1)))))
             return F.struct((k + 1).alias("first"), last.alias("last"), until.alias("until"), cut.alias("cut"))
 
         past = F.size(hashes) + 1
         by_words = F.transform(ends, lambda end, k: F.when(
             end < past, run(k, end, F.greatest(end, F.coalesce(F.get(ends, k + 1), past) - 1))))
         by_lines = F.transform(in_line, lambda own, k: _let(F.get(in_line, k + own), lambda following: F.when(
-            (own > 0) & following.isNotNull() & (hashes[k] != content_hash(F.lit(""))),
+            (own > 0) & (k + own + following < ends[k]) & (hashes[k] != content_hash(F.lit(""))),
             run(k, k + own + following, k + own + following))))
         return F.concat(*[F.filter(found, lambda one: one.isNotNull()) for found in (by_words, by_lines)])
 
     # Each array is taken out of the outline once, not once a sentence.
     return _let(outline["hash"], lambda hashes: _let(outline["in_line"], lambda in_line: _let(
-        _let(outline["words"], _shortest_ends), lambda ends: _let(F.transform(hashes, lambda own, k: F.struct(
-            F.xxhash64(own, F.get(hashes, k + 1)).alias("value"), k.alias("place"))), lambda rolling: runs(
+        _let(outline["words"], _shortest_ends), lambda ends: _let(F.transform(hashes, lambda _, k: F.struct(
+            F.xxhash64(F.slice(hashes, k + 1, ROLLING)).alias("value"), k.alias("place"))), lambda rolling: runs(
                 hashes, in_line, ends, rolling)))))
 
 
@@ -124,8 +127,8 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     """
     outlined = texts.select("own", outline_of(F.col("text")).alias("outline"))
     known = stored(outlined.select("own", F.col("outline.hash").alias("hashes"), runs_of(F.col("outline")).alias("runs")))
-    # Neighbouring passages mostly share their cut, which counts once.
-    cuts = known.select("own", F.explode(_let(F.col("runs.cut"), lambda cuts: F.filter(cuts, lambda cut, k: (k == 0) | (
+    # Overlapping passages mostly share their cut, which counts once.
+    cuts = known.select("own", F.explode(_let(F.sort_array("runs.cut"), lambda cuts: F.filter(cuts, lambda cut, k: (k == 0) | (
         cut != F.get(cuts, k - 1))))).alias("cut")).select("own", F.col("cut.value").alias("cut"))
     common = stored(cuts.groupBy("cut").count().filter("count > 1").select("cut"))
     chosen = stored(cuts.join(common, "cut").groupBy("own").agg(F.collect_set("cut").alias("cuts")))
