@@ -23,9 +23,14 @@ PASSAGE_WORDS = 50
 ROLLING = 3
 #: A line without a letter or digit belongs to the line before it.
 LINE_BREAK = r"\n(?=[^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
-SENTENCE_BREAK = r"(?<=[.!?]\s{1,4})(?=\S)|(?<=[。！？])(?=\S)"
+#: A sentence ends with one of these.
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+#: Stands between sentences while they are split: the last code point, which is no character.
+_MARK = "\uffff"
 #: Chinese and Japanese characters count as words.
 WORD_BREAK = r"\s+|(?<=[぀-ヿ㐀-鿿])"
+#: Contents whose words aren't just parted by single spaces.
+_ODD_BREAKS = r"[\t-\r぀-ヿ㐀-鿿]|\s\s"
 #: Sums of words and their number share one integer.
 _ONE = 1 << 32
 
@@ -42,12 +47,22 @@ def sentences_of(text: Column) -> Column:
     the others.
     """
     def sentences(line: Column, number: Column) -> Column:
-        return _let(F.split(line, SENTENCE_BREAK), lambda own: F.transform(own, lambda content, k: F.struct(
+        return _let(F.split(line, _MARK), lambda own: F.transform(own, lambda content, k: F.struct(
             content.alias("content"), number.alias("line"), F.when(k == 0, F.size(own)).otherwise(0).alias("in_line"))))
 
+    # Plain replacements take a fraction of a pattern's time.
+    for end in SENTENCE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + _MARK))
+    text = F.rtrim(F.replace(text, F.lit(_MARK + "\n"), F.lit("\n")), F.lit(_MARK))
     return F.flatten(F.transform(F.split(text, LINE_BREAK), sentences))
 
 
+def count_words(content: Column) -> Column:
+    """The number of words in a trimmed sentence."""
+    spaces = F.length(content) - F.length(F.replace(content, F.lit(" "), F.lit("")))
+    return F.when(content == "", 0).when(content.rlike(_ODD_BREAKS), F.size(F.split(content, WORD_BREAK))).otherwise(spaces + 1)
+
+
 def _shortest_ends(words: Column) -> Column:
     """For each sentence the last one of the shortest passage from there on; one past the text if there is none."""
     def end(start: Column, reach: int) -> Column:
@@ -70,7 +85,7 @@ def outline_of(text: Column) -> Column:
     def outlined(one: Column) -> Column:
         return _let(F.btrim(one["content"], F.lit(" \t\r\n")), lambda content: F.struct(
             F.xxhash64(content).alias("hash"),
-            F.when(content == "", 0).otherwise(F.size(F.split(content, WORD_BREAK))).alias("words"),
+            count_words(content).alias("words"),
             one["in_line"].alias("in_line")))
 
     return F.transform(sentences_of(text), outlined)
@@ -168,6 +183,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     repeats alone becomes an empty text.  Single lines of fewer than fifty
     words are left alone, null texts stay null.  Rows with the same id and
     text count as one document; those without an id come after all others.
+    Texts that lose a passage also lose any U+FFFF, which is no character.
     """
     number = F.col("doc_id").cast("long")
     own = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.xxhash64("text").alias("version"))

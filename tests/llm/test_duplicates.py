@@ -162,6 +162,55 @@ def test_a_passage_repeated_within_a_text_stays_once(spark):
     assert found == {1: f"{passage}\nbetween", 2: "start", 3: rows[2][1], 4: "頭。"}
 
 
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(12)
+    # Made-up sentences; every text takes stretches of one common story.
+    story = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([1, 4, 9, 17, 60]))) + "." for _ in range(150)]
+    pieces = {}
+    for doc_id in range(40):
+        starts = rng.sample(range(0, 150, 15), 4)
+        own = [one for start in starts for one in range(start, start + rng.randint(1, 15))]
+        line, placed = 0, []
+        for one in own:
+            line += placed != [] and rng.random() < 0.4
+            placed.append((line, one))
+        pieces[doc_id] = placed
+
+    def passages(placed):
+        """Every run of fifty words, and every two whole lines, by content."""
+        lines = [line for line, _ in placed]
+        for start in range(len(placed)):
+            words = 0
+            for end in range(start, len(placed)):
+                words += len(story[placed[end][1]].split())
+                whole = (start == 0 or lines[start - 1] != lines[start]) and (end + 1 == len(placed) or lines[end + 1] != lines[end])
+                if words >= 50 or whole and lines[end] == lines[start] + 1:
+                    yield tuple(one for _, one in placed[start:end + 1]), range(start, end + 1)
+
+    known, rows, expected = set(), [], {}
+    for doc_id, placed in pieces.items():
+        found = list(passages(placed))
+        gone = {k for content, places in found if content in known for k in places}
+        known |= {content for content, _ in found}
+        spaced = [story[one] + (" " if k + 1 < len(placed) and placed[k + 1][0] == line else "") for k, (line, one) in enumerate(placed)]
+
+        def joined(places):
+            return "".join(("\n" if n and placed[places[n - 1]][0] != placed[k][0] else "") + spaced[k] for n, k in enumerate(places))
+
+        rows.append((doc_id, joined(range(len(placed)))))
+        expected[doc_id] = joined([k for k in range(len(placed)) if k not in gone])
+    assert sum(text != expected[doc_id] for doc_id, text in rows) > 20
+    assert {row.doc_id: row.text for row in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
+def test_repeated_passages_of_nothing_and_of_very_long_texts(spark):
+    assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+    text = " ".join(f"Sentence {k} has a few words." for k in range(30_000))
+    rows = [(1, text), (2, "." * 300_000), (3, "Own start here.\n" + text)]
+    found = {row.doc_id: row.text for row in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: text, 2: rows[1][1], 3: "Own start here."}
+
+
 def test_fingerprints_tell_equality_likeness_and_place(spark):
     one = "First paragraph. It has two sentences.\nSecond one.\n" + "".join(f"Line {k} stands here.\n" for k in range(40))
     other = one.replace("Line 20 stands", "Line 20 stood")
