@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.session import ship_package
 
 #: Sentences with the white space after them; lines are split before.
-SENTENCE = re.compile(r".+?(?:[.!?]+\s+|$)", re.DOTALL)
+SENTENCE = re.compile(r".+?(?:[.!?]\s+|$)", re.DOTALL)
 #: One paragraph in so many ends a section; its own digest decides, so sections survive edits elsewhere.
 SECTION_PARAGRAPHS = 4
 

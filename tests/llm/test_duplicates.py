@@ -1,6 +1,7 @@
 """Near duplicates, repeated lines and fingerprints against brute force on small made-up texts."""
 
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -222,3 +223,10 @@ def test_fingerprints_tell_equality_likeness_and_place(spark):
     assert found[1].c.likeness == found[3].c.likeness == 1 and found[4].c.likeness == found[5].c.likeness == 0
     assert found[2].c.changed == [22] and 0.95 < found[2].c.likeness < 1
     assert found[1].root == found[2].root != build_tree(other)[0]
+
+
+def test_fingerprints_of_very_long_runs_of_stops_take_linear_time():
+    text = "." * 1_000_000
+    started = time.monotonic()
+    assert build_tree(text)[6] == [len(text)]
+    assert time.monotonic() - started < 10
