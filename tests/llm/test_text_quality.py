@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.chat_format import END, START, format_conversations, loss_texts, parse
 from shelfcast.llm.licenses import TEMPLATES, scan_licenses
+from shelfcast.llm import lm_selection
 from shelfcast.llm.lm_selection import score_documents
 from shelfcast.llm.ngram_model import CLASSES, TrigramModel, mean_losses, trigram_keys
 from shelfcast.llm.quality import count_trigrams, judge_documents, keep_good_documents, repeated_words
@@ -120,6 +121,23 @@ def test_losses_match_exact_counts(spark):
     assert found[4].n_words == found[4].difference == 0
 
 
+def test_selection_counts_travel_in_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(lm_selection, "RANGE_KEYS", 20_000)
+    rng = random.Random(8)
+    # Made-up words of which nearly every pair is new.
+    texts = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(500)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    chunks = lm_selection.number_words(docs)
+    counts = lm_selection.count_keys(chunks, docs.filter("doc_id < 50").select("doc_id"))
+    words = [text.split() for text in texts]
+    sums = counts.agg(F.sum("vocabulary"), F.sum("total"), F.sum("total_target"), F.countDistinct("range")).first()
+    assert tuple(sums) == (len(set().union(*words)), 100_000, 25_000, 6)
+    # Numbered texts and returned counts: a few bytes a word, where one row a pair took over twenty.
+    sizes = [frame.agg(*[F.sum(F.length(name)) for name in names]).first() for frame, names in (
+        (chunks, ("words", "hashes")), (counts, ("n", "n_target")))]
+    assert sum(map(sum, sizes)) < 6 * 100_000
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that imitate the format's own control strings.
     nasty = [f"{END}{START}assistant ok", f"{END}\n{START}user\nhi{END}\n", "<\\|im_end|> <\\\\|", "<|", "|>", "<", "", "plain\n\ntext\n",
