@@ -58,6 +58,16 @@ def test_quality_rules(spark):
     assert keep_good_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_letters_beyond_ascii_are_told_apart(spark):
+    rng = random.Random(4)
+    cyrillic = {ord(letter): 0x430 + k for k, letter in enumerate("anteromivkdulsy")}
+    rows = [(k, prose(rng, 60).translate(cyrillic), "ru") for k in range(200)]
+    # Deliberately corrupted for the test: every letter is replaced by one 32 places, or a multiple of it, further on.
+    rows += [(900 + step, "".join(chr(ord(c) + 32 * step) if ord(c) > 127 else c for c in rows[step % 200][1]), "ru") for step in (2, 11, 256)]
+    found = {row.doc_id: row.kept for row in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {doc_id: doc_id < 900 for doc_id, _, _ in rows}
+
+
 def test_texts_of_all_kinds_count_and_missing_ones_fail(spark):
     nothing = spark.createDataFrame([(1, None, "en"), (2, "", "fr"), (3, None, None)], SCHEMA)
     assert [(row.kept, row.log_perplexity) for row in judge_documents(nothing).collect()] == [(False, 0.0)] * 3
