@@ -186,8 +186,17 @@ def item_reference_descriptions(lines: DataFrame) -> DataFrame:
         .alias("reference"))
 
 
+#: Text pairs that one task scores, about.
+PAIRS_PER_TASK = 2_000
+
+
 def _overlap_summary(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
-    scored = ev.text_overlap_scores(pairs, prediction, target)
+    """Scores summarised over all rows; rows with the same two texts share one computation."""
+    texts = pairs.select(*[F.coalesce(F.col(name), F.lit("")).alias(name) for name in (prediction, target)])
+    distinct = materialize(texts.distinct())
+    # Scoring takes long for its few bytes, so the pairs are dealt out by number and not by size.
+    dealt = distinct.repartition(distinct.count() // PAIRS_PER_TASK + 1)
+    scored = texts.join(materialize(ev.text_overlap_scores(dealt, prediction, target)), [prediction, target])
     long = scored.select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")
     return ev.score_summary(materialize(long), "metric", "value",
                             metrics_bound=len(ev.TEXT_SCORES))

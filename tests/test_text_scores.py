@@ -5,6 +5,7 @@ import math
 
 from shelfcast.functions import text
 from shelfcast.operators import evaluation as ev
+from shelfcast.plans import evaluation_jobs
 
 
 def test_vectors():
@@ -39,3 +40,20 @@ def test_scores_in_spark(spark):
     rows = ev.text_overlap_scores(df, "p", "r").collect()
     assert rows[0].rouge1 == 1.0 and rows[0].rougeL == 1.0
     assert rows[1].rouge1 == 0.0 and rows[1].bleu == 0.0
+
+
+def test_equal_pairs_are_scored_once_and_dealt_over_tasks(spark, monkeypatch):
+    # Made-up product descriptions for the test; all rows lie in one partition.
+    rows = [(f"red mug {k % 40}", f"red mug {k % 20} large" if k % 3 else None) for k in range(600)]
+    df = spark.createDataFrame(rows, "p string, r string").coalesce(1)
+    plain = {row.metric: row for row in ev.score_summary(
+        ev.text_overlap_scores(df, "p", "r").select(*ev.TEXT_SCORES).unpivot([], ev.TEXT_SCORES, "metric", "value")).collect()}
+    given, score = [], ev.text_overlap_scores
+    monkeypatch.setattr(evaluation_jobs, "PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(ev, "text_overlap_scores", lambda df, *names: given.append(df) or score(df, *names))
+    found = {row.metric: row for row in evaluation_jobs._overlap_summary(df, "p", "r").collect()}
+    assert found.keys() == plain.keys()
+    for metric, row in found.items():
+        assert all(math.isclose(a, b, abs_tol=1e-12) if isinstance(a, float) else a == b for a, b in zip(row, plain[metric]))
+    assert given[0].count() == len(set(rows))
+    assert given[0].rdd.getNumPartitions() == len(set(rows)) // 10 + 1
