@@ -1,14 +1,18 @@
 """Column profiles and numeric downcasting of raw tables.
 
 Profiling needs, per column, missing and exact distinct counts and the three
-smallest distinct values.  All columns are profiled together: one global
-aggregation gives the counts and each column's minimum, and two more give the
-next-smallest values above the previous ones.  Every pass is a scan with a
-one-row partial aggregate per task, so no column's values are ever gathered.
+smallest distinct values.  One global aggregation gives the missing counts and
+each column's minimum, and two more give the next-smallest values above the
+previous ones.  Each of these is a scan with a one-row partial aggregate per
+task.  Distinct values are counted column by column in one job: counted
+together, every value would carry a place for each other column, and a task
+would hold many times the memory.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +50,13 @@ def _present(c: Column, dtype: T.DataType) -> Column:
     return ok & ~F.isnan(c) if is_floating(dtype) else ok
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of distinct present values of every column, one row each: ``u`` and its position, count."""
+    return reduce(DataFrame.unionAll, [
+        df.agg(F.count_distinct(F.when(_present(F.col(f"`{f.name}`"), f.dataType), F.col(f"`{f.name}`"))).alias("n"))
+        .select(F.lit(f"u{i}").alias("column"), "n") for i, f in enumerate(df.schema.fields)])
+
+
 def profile_columns(df: DataFrame, samples: int = 3) -> DataFrame:
     """One row per column: type, size, missing share, distinct count, samples.
 
@@ -60,9 +71,9 @@ def profile_columns(df: DataFrame, samples: int = 3) -> DataFrame:
         present = _present(c, dtype)
         smallest = F.min(F.when(present, c))
         first += [F.count_if(~present).alias(f"m{i}"),
-                  F.count_distinct(F.when(present, c)).alias(f"u{i}"),
                   smallest.alias(f"s{i}_0"), smallest.cast("string").alias(f"t{i}_0")]
     stats = df.agg(*first).collect()[0].asDict()
+    stats.update(distinct_counts(df).collect())
     for k in range(1, samples):
         nxt = []
         for i, _, dtype, c in cols:

@@ -13,7 +13,7 @@ from shelfcast.operators.canonical import (
     match_columns,
     validate_canonical,
 )
-from shelfcast.operators.profile import downcast_plan, profile_columns
+from shelfcast.operators.profile import distinct_counts, downcast_plan, profile_columns
 from shelfcast.plans import canonical_jobs as cj
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
@@ -134,3 +134,11 @@ def test_plan_step_on_missing_column_fails(spark):
     out = apply_plan(df, [{"kind": "rename", "source_column": "b", "target_column": "c",
                            "allow_if_missing": True}])
     assert out.columns == ["a"]
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    rows = [(None, float("nan"), "a"), (1, 0.0, "a"), (1, -0.0, None), (2, 1.5, "b"), (3, float("nan"), "")]
+    counts = distinct_counts(spark.createDataFrame(rows, "`a.b` int, c double, d string"))
+    assert dict(map(tuple, counts.collect())) == {"u0": 3, "u1": 2, "u2": 3}
+    # An expanded row has a place for every column, which multiplies a task's memory.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
