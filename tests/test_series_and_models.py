@@ -188,3 +188,21 @@ def test_trials_in_lock_step_equal_single_fits(family):
     together = trees.predict_trials(family, X[:120], y[:120], trials, 4, X[120:])
     for params, predicted in zip(trials, together):
         assert np.allclose(predicted, trees.predict(trees.fit(family, X[:120], y[:120], params, 4), X[120:]), rtol=1e-12)
+
+
+@pytest.mark.parametrize("family", [trees.RANDOM_FOREST, trees.BOOSTED_TREES])
+def test_series_fitted_together_get_the_models_they_get_alone(family, monkeypatch):
+    rng = np.random.default_rng(3)
+    series = []
+    for n, scale in ((40, 1e-6), (90, 1.0), (150, 1e9)):
+        X = np.round(rng.normal(size=(n + 20, 4)), 1)
+        series.append((X[:n], scale * (X[:n, 0] + rng.normal(size=n)), {"n_estimators": 12 + n // 40, "max_depth": 5}, n, X[n:]))
+    calls, grow = [], trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *args: calls.append(1) or grow(*args))
+    models, predicted = trees.fit_together(family, [own[:4] for own in series]), trees.predict_together(family, series)
+    if family == trees.BOOSTED_TREES:
+        assert len(calls) == 2 * 15  # one step a round, however many series
+    for (*own, rows), model, found in zip(series, models, predicted):
+        alone = trees.fit(family, *own)
+        assert json.dumps(trees.to_arrays(model)) == json.dumps(trees.to_arrays(alone))
+        assert np.array_equal(found, trees.predict(alone, rows))
