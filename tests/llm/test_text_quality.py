@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.chat_format import END, START, format_conversations, loss_texts, parse
 from shelfcast.llm.licenses import TEMPLATES, scan_licenses
-from shelfcast.llm import lm_selection
-from shelfcast.llm.lm_selection import score_documents
+from shelfcast.llm.lm_selection import Chunk, pack, score_documents
 from shelfcast.llm.ngram_model import CLASSES, TrigramModel, mean_losses, trigram_keys
 from shelfcast.llm.quality import count_trigrams, judge_documents, keep_good_documents, repeated_words
 
@@ -165,3 +164,11 @@ def test_conversations_read_back_as_they_were(spark):
         assert len(re.findall(r"<\|im_start\|>", row.formatted)) == len(own)
         assert len(re.findall(r"<\|im_end\|>", row.formatted)) == len(own)
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_chunk_of_words_keeps_few_bytes_a_word():
+    words = np.arange(5000) % 40
+    chunk = Chunk({"lengths": [3000, 0, 2000], "n_words": 5000, "words": pack(words), "n_hashes": 40,
+                                "hashes": pack(np.arange(1, 41) * 1000)})
+    assert chunk.count(np.ones(3, bool)).sum() == 3 * 5000
+    assert sum(places.nbytes for places in (chunk.owners, chunk.pair, chunk.word, chunk.before)) <= 16 * 5000
