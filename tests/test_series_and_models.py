@@ -206,3 +206,34 @@ def test_series_fitted_together_get_the_models_they_get_alone(family, monkeypatc
         alone = trees.fit(family, *own)
         assert json.dumps(trees.to_arrays(model)) == json.dumps(trees.to_arrays(alone))
         assert np.array_equal(found, trees.predict(alone, rows))
+
+
+def test_all_trees_of_a_forest_grow_in_one_go_and_are_the_same_in_parts(monkeypatch):
+    X, y = _weekly(300, 4)
+    calls, grow = [], trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *args: calls.append(1) or grow(*args))
+    together = trees.to_arrays(trees.fit(trees.RANDOM_FOREST, X, y, None, 9))
+    assert len(calls) == 1
+    monkeypatch.setattr(trees, "ROWS_AT_ONCE", 1)
+    assert json.dumps(trees.to_arrays(trees.fit(trees.RANDOM_FOREST, X, y, None, 9))) == json.dumps(together)
+    assert len(calls) == 1 + 7 and sum(together["part_trees"]) == 100
+
+
+def test_trees_are_right_with_few_columns_and_heavy_children():
+    """The best split, checked one by one, among the chosen columns only."""
+    rng = np.random.default_rng(6)
+    X, y = np.round(rng.normal(size=(60, 4)), 1), rng.integers(-50, 50, 60).astype(float)
+    mask = np.array([[True, False, True, True], [False, True, False, False]])
+    grown, _, leaves = trees.grow(trees.Grove([trees.Binned(X)] * 2), np.tile(y, 2), np.ones(120), 1.0, mask, True, 1, 0.0, 8.0, 0.5)
+    for tree, columns in enumerate(mask):
+        found = {}
+        for column in np.flatnonzero(columns):
+            for cut in trees.make_cuts(X)[column]:
+                left = X[:, column] <= cut
+                if 8 <= left.sum() <= 52:
+                    found[column, cut] = sum(y[side].sum() ** 2 / (side.sum() + 0.5) for side in (left, ~left))
+        best = max(found, key=found.get)
+        assert (grown["feature"][tree], grown["threshold"][tree]) == best
+        left = X[:, best[0]] <= best[1]
+        assert np.array_equal(leaves[60 * tree:60 * tree + 60] == grown["left"][tree], left)
+        assert np.isclose(grown["value"][grown["left"][tree]], y[left].sum() / (left.sum() + 0.5))
