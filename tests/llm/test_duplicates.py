@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import simhash
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.line_dedup import drop_repeated_lines
+from shelfcast.llm.line_dedup import drop_repeated_lines, repeated_passages
 from shelfcast.llm.merkle import build_tree, comparison, tree_of
 from shelfcast.llm.simhash import close_fingerprints, keep_one_per_group, near_duplicate_groups
 
@@ -212,6 +212,15 @@ def test_repeated_passages_of_nothing_and_of_very_long_texts(spark):
     assert found == {1: text, 2: rows[1][1], 3: "Own start here."}
 
 
+def test_copies_of_passages_are_matched_without_a_join(spark):
+    passage = " ".join(f"word{k}" for k in range(60)) + "."
+    texts = spark.createDataFrame([(1, passage), (2, f"Start.\n{passage}"), (3, "alone")], "own long, text string")
+    found = repeated_passages(texts)
+    assert {(row.own, row.first, row.last, row.kept.own) for row in found.collect()} == {(1, 1, 1, 1), (2, 2, 2, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Window" in plan
+
+
 def test_fingerprints_tell_equality_likeness_and_place(spark):
     one = "First paragraph. It has two sentences.\nSecond one.\n" + "".join(f"Line {k} stands here.\n" for k in range(40))
     other = one.replace("Line 20 stands", "Line 20 stood")
