dataset_extent: collect the store list without sorting every record

Symptom: On 32 million sales records (0.5 GB) the query spilled 1481 MB to disk and took 804 s of CPU time.
Evidence: The store list was a plain collect_set beside distinct counts. Spark then keeps one object buffer per group, and after 128 groups it sorts all records, five times expanded; that stage spilled 1108 MB.
Fix: Collect the distinct stores, so that counts and list share one hash aggregation; count the pairs over both columns instead of a struct.
Effect: at 1 GB of input CPU 622 -> 235 s, shuffle 0.57 -> 0.59 GB, spill 0.41 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 2787 -> 808 s, shuffle 3.68 -> 3.87 GB, spill 3.38 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 572 -> 236 s, shuffle 0.57 -> 0.58 GB, spill 0.40 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -78,18 +78,19 @@ def dataset_extent(records: DataFrame, date_col: str = "date", store_col: str =
     """One row: first and last date and exact distinct counts.
 
     The store list is bounded by the number of stores, which is small
-    compared with the records it summarises.
+    compared with the records it summarises.  It collects DISTINCT stores, so
+    that they share the hash aggregation of the counts: a plain ``collect_set``
+    beside distinct counts makes Spark sort every record in each task.
     """
-    pair = F.when(F.col(store_col).isNotNull() & F.col(item_col).isNotNull(),
-                  F.struct(F.col(store_col), F.col(item_col)))
+    stores = F.expr(f"collect_list(DISTINCT `{store_col}`)")
     return records.agg(
         F.min(date_col).alias("first_date"),
         F.max(date_col).alias("last_date"),
         F.count_distinct(item_col).alias("n_items"),
         F.count_distinct(store_col).alias("n_stores"),
         F.count_distinct(date_col).alias("n_dates"),
-        F.count_distinct(pair).alias("n_store_items"),
-        F.sort_array(F.collect_set(store_col)).alias("stores"))
+        F.count_distinct(store_col, item_col).alias("n_store_items"),
+        F.sort_array(stores).alias("stores"))
 
 
 def top_items(records: DataFrame, k: int = 10, item_col: str = "item_nbr",

@@ -1,7 +1,12 @@
 """Feature and report jobs agree with their DuckDB statements on real tables."""
 
+import datetime as dt
+import re
+
 import pytest
 
+from shelfcast.operators import aggregates
+from shelfcast.operators.records import sales_records
 from shelfcast.plans import features, reports
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
@@ -52,3 +57,19 @@ def test_store_report_json_parses_back_to_the_reports(spark, sf_small):
             for (gk, gv), (wk, wv) in zip(g, w):
                 assert gk == wk
                 assert gv == wv or abs(gv - wv) < 1e-6
+
+
+def test_dataset_extent_counts_present_values_and_sorts_no_records(spark):
+    columns = "id bigint, date date, store_nbr bigint, item_nbr bigint"
+    day = [dt.date(2017, 1, d) for d in range(1, 4)]
+    sales = spark.createDataFrame(
+        [(1, day[1], 7, 40), (1, day[1], 7, 40), (2, day[0], 7, 41), (3, day[2], None, 42),
+         (4, day[2], 2, None), (5, day[2], None, None), (6, day[1], 2, 40)], columns)
+    found = aggregates.dataset_extent(sales_records(sales))
+    assert found.collect() == [(day[0], day[2], 3, 2, 3, 3, [2, 7])]
+    empty = aggregates.dataset_extent(sales_records(sales.limit(0)))
+    assert empty.collect() == [(None, None, 0, 0, 0, 0, [])]
+    # Grouped object aggregation holds few groups before it sorts all rows that follow.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert set(re.findall(r"ObjectHashAggregate\(keys=\[(.*?)\]", plan)) == {""}
